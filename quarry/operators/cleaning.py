@@ -57,9 +57,18 @@ class Fence:
     upper: float | None
 
 
-def outlier_fences(df: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, k: float = 3.0, exact: bool = True) -> list[Fence]:
+def outlier_fences(
+    df: DataFrame,
+    columns: Sequence[str] = OUTLIER_COLUMNS,
+    k: float = 3.0,
+    exact: bool = True,
+    row_bound: int | None = None,
+) -> list[Fence]:
     """Quartiles and the fences ``q1 - k*IQR`` and ``q3 + k*IQR`` of each column."""
-    qs = exact_quantiles(df, columns, [0.25, 0.75]) if exact else approx_quantiles(df, columns, [0.25, 0.75])
+    if exact:
+        qs = exact_quantiles(df, columns, [0.25, 0.75], row_bound=row_bound)
+    else:
+        qs = approx_quantiles(df, columns, [0.25, 0.75])
     fences = []
     for c in columns:
         q1, q3 = qs[c]
@@ -82,9 +91,10 @@ def null_outliers(
     k: float = 3.0,
     exact: bool = True,
     fences: Sequence[Fence] | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Blank values outside the inclusive fences; no row is removed."""
-    fences = list(fences) if fences is not None else outlier_fences(df, columns, k, exact)
+    fences = list(fences) if fences is not None else outlier_fences(df, columns, k, exact, row_bound)
     updates = {}
     for f in fences:
         c = F.col(f"`{f.column}`")

@@ -118,11 +118,21 @@ def exact_quantiles(
     *,
     in_memory_limit: int = IN_MEMORY_LIMIT,
     collect_limit: int = COLLECT_LIMIT,
+    row_bound: int | None = None,
 ) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of each column's non-NULL values."""
+    """Exact, linearly interpolated quantiles of each column's non-NULL values.
+
+    ``row_bound``, when the caller knows the table has at most that many rows, lets a
+    small table skip the counting pass.
+    """
+    out: dict[str, list[float | None]] = {}
+    if row_bound is not None and row_bound <= in_memory_limit:
+        row = df.agg(
+            *[F.percentile(F.col(f"`{c}`").cast("double"), list(probs)).alias(f"_p{i}") for i, c in enumerate(columns)]
+        ).first()
+        return {c: ([float(v) for v in row[i]] if row[i] is not None else [None for _ in probs]) for i, c in enumerate(columns)}
     counts_row = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_n{i}") for i, c in enumerate(columns)]).first()
     counts = {c: int(counts_row[i]) for i, c in enumerate(columns)}
-    out: dict[str, list[float | None]] = {}
     small = [c for c in columns if 0 < counts[c] <= in_memory_limit]
     if small:
         row = df.agg(

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Measure and key columns of the trip workload, in the order that numbers its queries.
@@ -99,25 +99,21 @@ def aggregate_sweep(df: DataFrame, queries: Sequence[SweepQuery], all_keys: Sequ
         F.grouping_id().alias("_gid"),
         *[F.sum(F.col(m)).cast("double").alias(sum_cols[m]) for m in measures],
     )
-
-    def answers(key_set: tuple[str, ...]) -> Column:
-        structs = []
-        for q in queries:
-            if q.keys != key_set:
-                continue
-            fields = [F.lit(q.query_id).cast("int").alias("query_id")]
-            for i in range(width):
-                value = F.col(sum_cols[q.measures[i]]) if i < len(q.measures) else F.lit(None).cast("double")
-                fields.append(value.alias(f"sum_{i + 1}"))
-            structs.append(F.struct(*fields))
-        return F.array(*structs)
-
-    choice = None
-    for ks in key_sets:
-        gid = grouping_id_of(ks, all_keys)
-        choice = (F.when if choice is None else choice.when)(F.col("_gid") == gid, answers(ks))
-    return aggregated.select(*all_keys, F.explode(choice).alias("_q")).select(
-        "_q.query_id", *all_keys, *[f"_q.sum_{i + 1}" for i in range(width)]
+    # One row per query: its grouping id and the positions of its measures among the
+    # computed sums. Its size is the number of queries, so it is broadcast.
+    position = {m: i for i, m in enumerate(measures)}
+    specs = df.sparkSession.createDataFrame(
+        [
+            (grouping_id_of(q.keys, all_keys), q.query_id, *[position[m] for m in q.measures], *[None] * (width - len(q.measures)))
+            for q in queries
+        ],
+        "_gid BIGINT, query_id INT, " + ", ".join(f"_m{i} INT" for i in range(width)),
+    )
+    sums = F.array(*[F.col(sum_cols[m]) for m in measures])
+    per_group = aggregated.select(*all_keys, F.col("_gid").cast("bigint").alias("_gid"), sums.alias("_sums"))
+    answered = per_group.join(F.broadcast(specs), "_gid")
+    return answered.select(
+        "query_id", *all_keys, *[F.get(F.col("_sums"), F.col(f"_m{i}")).alias(f"sum_{i + 1}") for i in range(width)]
     )
 
 

@@ -48,11 +48,15 @@ def clean_train(
     fraction: float = 0.75,
     k: float = 3.0,
     exact: bool = True,
+    row_bound: int | None = None,
 ) -> DataFrame:
-    """Relevance label, date parts, outlier blanking, missing count, most-complete cut."""
+    """Relevance label, date parts, outlier blanking, missing count, most-complete cut.
+
+    ``row_bound`` is an upper bound on the row count when the caller knows one.
+    """
     df = with_relevance(train)
     df = split_datetime(df, "date_time")
-    df = null_outliers(df, OUTLIER_COLUMNS, k, exact)
+    df = null_outliers(df, OUTLIER_COLUMNS, k, exact, row_bound=row_bound)
     df = with_missing_count(df)
     return keep_most_complete(df, fraction, "missing_count", id_col)
 
@@ -123,8 +127,9 @@ def fit_on_sample(
 ) -> tuple[PropertyModel, DataFrame]:
     """Draw the training sample, clean it (materialised once) and fit the model."""
     sampler = _sampler(train, key)
-    sample = stable(sampler.sample(sampler.n_rows if n is None else n, seed))
-    cleaned = stable(clean_train(sample, id_col="draw_id"))
+    size = sampler.n_rows if n is None else n
+    sample = stable(sampler.sample(size, seed), "train-sample")
+    cleaned = stable(clean_train(sample, id_col="draw_id", row_bound=size), "train-clean")
     return fit(cleaned), cleaned
 
 

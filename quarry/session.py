@@ -52,15 +52,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` so later stages neither recompute nor depend on its lineage.
+def stable(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once and continue from the written copy.
 
-    With a shared checkpoint folder the rows are written there (a reliable checkpoint
-    survives executor loss and cuts the plan); without one they are kept in memory
-    and on local disk, and lost blocks are recomputed from the lineage.
+    With a shared checkpoint folder the rows are written there as Parquet and read
+    back: later stages neither recompute ``df`` nor depend on its lineage, so losing an
+    executor costs only the re-read of its files, and the read is columnar with
+    statistics for the optimizer. Without a shared folder the rows are kept in memory
+    and on local disk, and lost blocks are recomputed from the (deterministic) lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        path = scratch_path(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
