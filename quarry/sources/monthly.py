@@ -128,6 +128,11 @@ def _aligned(df: DataFrame, target: T.StructType) -> DataFrame:
             cols.append(tags["file_service"].alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    names = {f.name.lower() for f in target.fields}
+    if SOURCE_FILE_COLUMN not in names:
+        cols.append(name.alias(SOURCE_FILE_COLUMN))
+    if SERVICE_COLUMN not in names:
+        cols.append(tags["file_service"].alias(SERVICE_COLUMN))
     cols += [tags["file_year"].alias("file_year"), tags["file_month"].alias("file_month")]
     return df.select(*cols)
 
@@ -166,8 +171,13 @@ def read_monthly_files(
             groups.setdefault(s.json(), []).append(p)
     parts = [_aligned(spark.read.parquet(*group), schema) for group in groups.values()]
     if not parts:
-        empty = spark.createDataFrame([], schema)
-        table = empty.select("*", F.lit(None).cast("int").alias("file_year"), F.lit(None).cast("int").alias("file_month"))
+        empty = spark.createDataFrame([], schema).select("*", F.lit("").alias("_metadata_file_path"))
+        table = empty.where(F.lit(False)).select(
+            *schema.fieldNames(),
+            *[F.lit(None).cast("string").alias(c) for c in (SOURCE_FILE_COLUMN, SERVICE_COLUMN) if c not in schema.fieldNames()],
+            F.lit(None).cast("int").alias("file_year"),
+            F.lit(None).cast("int").alias("file_month"),
+        )
     else:
         table = parts[0]
         for part in parts[1:]:
