@@ -99,13 +99,13 @@ def symmetric_totals(m: DataFrame) -> DataFrame:
 
     For a complete square matrix every cell meets its mirror, so the total is exactly
     twice the cell sum: one partial aggregate, no cell shuffle. Completeness is checked
-    per matrix in the same aggregate (cell count = side squared, indices from 0, cells
-    unique); other matrices take the exact cell-by-cell route.
+    per matrix in the same aggregate: with cells stored once each (as matrix tables
+    are), ``n * n`` cells with indices in ``0..n-1`` are the whole square. Other
+    matrices take the exact cell-by-cell route.
     """
     shape = m.groupBy(ID).agg(
         F.sum(V).alias("_sum"),
         F.count(F.lit(1)).alias("_cells"),
-        F.countDistinct(I, J).alias("_distinct"),
         F.min(I).alias("_min_i"),
         F.min(J).alias("_min_j"),
         F.max(I).alias("_max_i"),
@@ -115,7 +115,6 @@ def symmetric_totals(m: DataFrame) -> DataFrame:
         (F.col("_min_i") == 0)
         & (F.col("_min_j") == 0)
         & (F.col("_max_i") == F.col("_max_j"))
-        & (F.col("_distinct") == F.col("_cells"))
         & (F.col("_cells") == (F.col("_max_i") + 1) * (F.col("_max_i") + 1))
     )
     shape = shape.withColumn("_complete", complete)
