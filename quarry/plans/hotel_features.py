@@ -11,6 +11,7 @@ one to the property profile and one to the property-and-destination booking coun
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -164,13 +165,21 @@ def feature_replicates(
 ) -> DataFrame:
     """The held-out job once per seed, tagged ``replicate`` and combined by name.
 
-    Both inputs are numbered once and shared by every replicate.
+    Both inputs are numbered once and shared by every replicate. The replicates are
+    prepared concurrently (their fitting jobs are independent Spark jobs that the
+    scheduler runs side by side), and their results are one union plan.
     """
+    seeds = [int(s) for s in seeds]
     train_sampler = BootstrapSampler(train, key, keep_numbered=True)
     test_sampler = BootstrapSampler(test, key, keep_numbered=True)
-    out = None
-    for seed in seeds:
-        one = holdout_features(train_sampler, test_sampler, n_train, n_test, seed, key)
-        one = one.select(F.lit(int(seed)).alias("replicate"), *one.columns)
-        out = one if out is None else out.unionByName(one)
+
+    def one(seed: int) -> DataFrame:
+        rows = holdout_features(train_sampler, test_sampler, n_train, n_test, seed, key)
+        return rows.select(F.lit(seed).alias("replicate"), *rows.columns)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
+        parts = list(pool.map(one, seeds))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
