@@ -115,6 +115,15 @@ def filter_flag(df: DataFrame, column: str = "random_bool", value: int = 0) -> D
     return df.where(F.col(column).cast("int") == F.lit(value))
 
 
+def sort_rows(df: DataFrame, by: str, tiebreak: str = "row_id") -> DataFrame:
+    """The whole table in ascending ``by`` order (NULLs last), ties by ``tiebreak``.
+
+    A range-partitioned sort: Spark samples the keys, cuts them into ranges, and each
+    task sorts one range.
+    """
+    return df.orderBy(F.asc_nulls_last(by), F.asc(tiebreak))
+
+
 def sort_by_missing(
     df: DataFrame, count_col: str = "missing_count", tiebreak: str = "row_id", rank_col: str = "sort_rank"
 ) -> DataFrame:

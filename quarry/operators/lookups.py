@@ -160,3 +160,36 @@ def peer_counts(df: DataFrame, key: str = "prop_id", out: str = "previous_search
     """Each row with the number of other rows sharing its key (NULL for a NULL key)."""
     counts = key_counts(df, key, "_n")
     return df.join(counts, key, "left").select(*df.columns, (F.col("_n") - F.lit(1)).alias(out))
+
+
+def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """Left equi-join of a per-key lookup; unmatched rows and NULL keys get NULL."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    extra = [c for c in lookup.columns if c not in keys]
+    return df.join(lookup, keys, "left").select(*df.columns, *extra)
+
+
+def fill_with_mean(df: DataFrame, target: str, source_df: DataFrame, source: str) -> DataFrame:
+    """Fill NULLs of ``target`` with the overall mean of ``source`` in ``source_df``."""
+    (mean,) = label_means(source_df, [source])
+    return df.withColumn(target, F.coalesce(F.col(target), F.lit(mean)))
+
+
+def target_encode(
+    rows: DataFrame,
+    train: DataFrame,
+    key: str = "prop_id",
+    labels: Sequence[str] = LABELS,
+    names: Sequence[str] = PRIORS,
+) -> DataFrame:
+    """Rows with the training mean of each label for their key, defaulting to the overall
+    training mean for unseen or NULL keys."""
+    means = label_means(train, labels)
+    joined = attach(rows, label_rates(train, key, labels, names), key)
+    return joined.withColumns({n: F.coalesce(F.col(n), F.lit(m)) for n, m in zip(names, means)})
+
+
+def count_encode(rows: DataFrame, train: DataFrame, key: str = "prop_id", out: str = "previous_searches") -> DataFrame:
+    """Rows with the training row count of their key minus one; 0 when unseen or NULL."""
+    joined = attach(rows, key_counts(train, key, "_n"), key)
+    return joined.withColumn(out, F.coalesce(F.col("_n") - F.lit(1), F.lit(0)).cast("bigint")).drop("_n")

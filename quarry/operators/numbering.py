@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from quarry.session import shuffle_partitions
 
 MAX_BUCKETS = 100_000
+# Offset tables up to this many cells are broadcast; larger ones are joined normally.
+BROADCAST_CELLS = 1_000_000
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -42,9 +44,11 @@ def _number_cells(df: DataFrame, cell: Column, order_by: Sequence[str], index_co
         running += int(n)
     spark = df.sparkSession
     offset_table = spark.createDataFrame(offsets, "_cell BIGINT, _offset BIGINT")
+    if len(offsets) <= BROADCAST_CELLS:
+        offset_table = F.broadcast(offset_table)
     within = Window.partitionBy("_cell").orderBy(*[F.asc_nulls_first(c) for c in order_by])
     numbered = (
-        celled.join(F.broadcast(offset_table), "_cell")
+        celled.join(offset_table, "_cell")
         .withColumn(index_col, F.col("_offset") + F.row_number().over(within) - F.lit(1))
         .drop("_cell", "_offset")
     )

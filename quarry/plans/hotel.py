@@ -31,7 +31,10 @@ from quarry.operators.lookups import (
     LABELS,
     PRIORS,
     STAT_FEATURES,
+    attach,
     booking_counts,
+    count_encode,
+    fill_with_mean,
     feature_stats,
     key_counts,
     label_means,
@@ -42,6 +45,7 @@ from quarry.operators.lookups import (
     peer_counts,
     property_profile,
     stat_columns,
+    target_encode,
     with_search_range,
 )
 from quarry.operators.numbering import number_rows
@@ -203,9 +207,10 @@ def hotel_global_label_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_filled_priors(spark: SparkSession, folder: str) -> DataFrame:
     df = load_train(spark, folder).select("row_id", "prop_id", *LABELS)
-    means = label_means(df, LABELS)
     priors = leave_one_out_priors(df)
-    return priors.select("row_id", *[F.coalesce(F.col(p), F.lit(m)).alias(p) for p, m in zip(PRIORS, means)])
+    for prior, label in zip(PRIORS, LABELS):
+        priors = fill_with_mean(priors, prior, df, label)
+    return priors.select("row_id", *PRIORS)
 
 
 def hotel_prop_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,10 +219,8 @@ def hotel_prop_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_target_encode_test(spark: SparkSession, folder: str) -> DataFrame:
     train = load_train(spark, folder).select("prop_id", *LABELS)
-    means = label_means(train, LABELS)
     test = load_test(spark, folder).select("row_id", "prop_id")
-    joined = test.join(label_rates(train), "prop_id", "left")
-    return joined.select("row_id", "prop_id", *[F.coalesce(F.col(p), F.lit(m)).alias(p) for p, m in zip(PRIORS, means)])
+    return target_encode(test, train, "prop_id", LABELS, PRIORS)
 
 
 def hotel_prop_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,11 +232,8 @@ def hotel_previous_searches_train(spark: SparkSession, folder: str) -> DataFrame
 
 
 def hotel_previous_searches_test(spark: SparkSession, folder: str) -> DataFrame:
-    counts = key_counts(load_train(spark, folder), "prop_id", "n_rows")
     test = load_test(spark, folder).select("row_id", "prop_id")
-    return test.join(counts, "prop_id", "left").select(
-        "row_id", F.coalesce(F.col("n_rows") - F.lit(1), F.lit(0)).cast("bigint").alias("previous_searches")
-    )
+    return count_encode(test, load_train(spark, folder), "prop_id").select("row_id", "previous_searches")
 
 
 def hotel_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +243,7 @@ def hotel_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
 def hotel_join_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = booking_counts(load_train(spark, folder))
     test = load_test(spark, folder).select("row_id", "prop_id", "srch_destination_id")
-    return test.join(counts, ["prop_id", "srch_destination_id"], "left").select("row_id", "booking_count")
+    return attach(test, counts, ["prop_id", "srch_destination_id"]).select("row_id", "booking_count")
 
 
 # --- the feature job -----------------------------------------------------------
