@@ -37,7 +37,6 @@ from quarry.operators.lookups import (
     fill_with_mean,
     feature_stats,
     key_counts,
-    label_means,
     label_rates,
     leave_one_out_priors,
     mean_position,

@@ -8,7 +8,6 @@ The ``*_SQL`` constants state the exact results in plain SQL over a view named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import matrix as mx
 from quarry.sources.files import read_table
