@@ -46,3 +46,19 @@ CASES = [
 def test_job_matches_sql(spark, scale, name, statement):
     folder = table_folder(scale)
     assert_same_rows(getattr(hotel, name)(spark, folder), duck(folder), statement)
+
+
+def test_approximate_fences_within_rank_error(spark):
+    folder = table_folder("sf0.01")
+    train = hotel.load_train(spark, folder)
+    fences = {r.column_name: r for r in hotel.hotel_outlier_fences_approx(spark, folder).collect()}
+    for column, row in fences.items():
+        values = sorted(r[0] for r in train.select(column).where(f"{column} IS NOT NULL").collect())
+        m = len(values)
+        for q, p in ((row.q1, 0.25), (row.q3, 0.75)):
+            assert q in values
+            lo, hi = values.index(q), m - 1 - values[::-1].index(q)
+            # Some occurrence of the returned value sits within 0.01*m of the target rank.
+            assert lo - 0.01 * m <= p * m <= hi + 1 + 0.01 * m
+        iqr = row.q3 - row.q1
+        assert row.lower_fence == row.q1 - 3 * iqr and row.upper_fence == row.q3 + 3 * iqr
