@@ -30,7 +30,6 @@ from quarry.operators.lookups import (
     LABELS,
     PRIORS,
     STAT_FEATURES,
-    booking_counts,
     label_means,
     property_profile,
     stat_columns,
@@ -70,12 +69,26 @@ class PropertyModel:
     bookings: DataFrame
     mean_click: float | None
     mean_booking: float | None
+    pair_profile: DataFrame | None = None
 
 
 def fit(train_clean: DataFrame) -> PropertyModel:
     profile = property_profile(with_search_range(train_clean), KEY, STAT_FEATURES, keep_sums=True)
     mean_click, mean_booking = label_means(train_clean, LABELS)
-    return PropertyModel(profile, booking_counts(train_clean, PAIR), mean_click, mean_booking)
+    # Booking counts of every (property, destination) pair of the training rows,
+    # including a NULL destination, which gets no count. Joined to the profile this
+    # gives one lookup row per training pair, so the training rows need one join.
+    dest = F.col(PAIR[1])
+    pairs = (
+        train_clean.where(F.col(KEY).isNotNull())
+        .groupBy(*PAIR)
+        .agg(F.when(dest.isNotNull(), F.coalesce(F.sum("booking_bool"), F.lit(0))).cast("bigint").alias("booking_count"))
+    )
+    pair_profile = pairs.join(profile, KEY).select(
+        F.col(KEY).alias("_key"), F.col(PAIR[1]).alias("_dest"), *[c for c in pairs.columns + profile.columns if c not in PAIR]
+    )
+    bookings = pairs.where(dest.isNotNull())
+    return PropertyModel(profile, bookings, mean_click, mean_booking, pair_profile)
 
 
 def _enrich(rows: DataFrame, model: PropertyModel) -> DataFrame:
@@ -98,9 +111,19 @@ def transform_holdout(model: PropertyModel, rows: DataFrame) -> DataFrame:
 
 
 def transform_train(model: PropertyModel, train_clean: DataFrame) -> DataFrame:
-    """Cleaned training rows with leave-one-out priors and the fitted columns."""
+    """Cleaned training rows with leave-one-out priors and the fitted columns.
+
+    The rows are the ones the model was fitted on, so every row with a property finds
+    its (property, destination) pair: one join to the pair-level lookup brings both
+    the property profile and the booking count.
+    """
     rows = with_search_range(train_clean)
-    joined = _enrich(rows, model)
+    if model.pair_profile is None:
+        joined = _enrich(rows, model)
+    else:
+        lookup = model.pair_profile
+        on = (rows[KEY] == lookup["_key"]) & rows[PAIR[1]].eqNullSafe(lookup["_dest"])
+        joined = rows.join(lookup, on, "left")
     priors = [
         F.coalesce(
             leave_one_out_mean(F.col(f"_{label}_sum"), F.col(f"_{label}_n"), F.col(label)), F.lit(mean)

@@ -96,3 +96,17 @@ def test_holdout_and_replicates(spark, tables):
     assert counts == {0: 1000, 1: 1000}
     rep1 = reps.where("replicate = 1").drop("replicate")
     assert _rounded(rep1.collect()) == _rounded(one.collect())
+
+
+def test_train_pair_join_equals_two_joins(spark, tables):
+    from dataclasses import replace
+
+    from quarry.plans.hotel_features import transform_train
+
+    train, _ = tables
+    model, cleaned = fit_on_sample(train, 4000, seed=5)
+    one_join = transform_train(model, cleaned)
+    two_joins = transform_train(replace(model, pair_profile=None), cleaned)
+    assert one_join.columns == two_joins.columns
+    assert one_join.count() == cleaned.count()
+    assert _rounded(one_join.collect()) == _rounded(two_joins.collect())
