@@ -63,9 +63,10 @@ def uniform(seed: int, *cols: Column | str) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_POW_53)
 
 
-def pick_index(seed: int, draw: Column, n: int) -> Column:
-    """A seeded, uniform choice in 0..n-1 per draw number."""
-    return F.pmod(F.xxhash64(F.lit(int(seed)), draw), F.lit(int(n)))
+def pick_index(seed: int | Column, draw: Column, n: int) -> Column:
+    """A seeded, uniform choice in 0..n-1 per draw number (seed as a literal or column)."""
+    seed_col = seed if isinstance(seed, Column) else F.lit(int(seed))
+    return F.pmod(F.xxhash64(seed_col.cast("bigint"), draw.cast("bigint")), F.lit(int(n)))
 
 
 def leave_one_out_mean(group_sum: Column, group_count: Column, value: Column) -> Column:

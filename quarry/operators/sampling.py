@@ -36,6 +36,26 @@ class BootstrapSampler:
         )
         return draws.join(self.numbered, "_pick").select(draw_col, *self.columns)
 
+    def sample_many(self, n: int, seeds: list[int], draw_col: str = "draw_id", seed_col: str = "replicate") -> DataFrame:
+        """One sample of ``n`` draws per seed, in one join, tagged with its seed.
+
+        The rows tagged ``s`` equal ``sample(n, s)``; the input is read and shuffled once
+        for all seeds.
+        """
+        spark = self.numbered.sparkSession
+        seeds = [int(s) for s in seeds]
+        if self.n_rows == 0 or n <= 0 or not seeds:
+            return self.numbered.where(F.lit(False)).select(
+                F.lit(0).cast("bigint").alias(seed_col), F.lit(0).cast("bigint").alias(draw_col), *self.columns
+            )
+        seed_of = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in seeds]), (F.col("id") / F.lit(int(n))).cast("int") + 1)
+        draws = spark.range(0, int(n) * len(seeds)).select(
+            seed_of.alias(seed_col),
+            (F.col("id") % F.lit(int(n))).alias(draw_col),
+        )
+        draws = draws.withColumn("_pick", pick_index(F.col(seed_col), F.col(draw_col), self.n_rows))
+        return draws.join(self.numbered, "_pick").select(seed_col, draw_col, *self.columns)
+
 
 def bootstrap_sample(df: DataFrame, n: int, seed: int, key: str = "row_id", draw_col: str = "draw_id") -> DataFrame:
     """Exactly ``n`` rows drawn uniformly with replacement, numbered ``draw_col`` 0..n-1."""

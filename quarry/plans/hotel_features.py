@@ -146,15 +146,19 @@ def _sampler(df: DataFrame | BootstrapSampler, key: str) -> BootstrapSampler:
     return df if isinstance(df, BootstrapSampler) else BootstrapSampler(df, key)
 
 
+def fit_sample(sample: DataFrame, size: int) -> tuple[PropertyModel, DataFrame]:
+    """Clean a drawn training sample of ``size`` rows (materialised once) and fit."""
+    cleaned = stable(clean_train(sample, id_col="draw_id", row_bound=size), "train-clean")
+    return fit(cleaned), cleaned
+
+
 def fit_on_sample(
     train: DataFrame | BootstrapSampler, n: int | None = None, seed: int = 0, key: str = "row_id"
 ) -> tuple[PropertyModel, DataFrame]:
-    """Draw the training sample, clean it (materialised once) and fit the model."""
+    """Draw the training sample (materialised once), clean it and fit the model."""
     sampler = _sampler(train, key)
     size = sampler.n_rows if n is None else n
-    sample = stable(sampler.sample(size, seed), "train-sample")
-    cleaned = stable(clean_train(sample, id_col="draw_id", row_bound=size), "train-clean")
-    return fit(cleaned), cleaned
+    return fit_sample(stable(sampler.sample(size, seed), "train-sample"), size)
 
 
 def train_features(train: DataFrame | BootstrapSampler, n: int | None = None, seed: int = 0, key: str = "row_id") -> DataFrame:
@@ -188,17 +192,24 @@ def feature_replicates(
 ) -> DataFrame:
     """The held-out job once per seed, tagged ``replicate`` and combined by name.
 
-    Both inputs are numbered once and shared by every replicate. The replicates are
-    prepared concurrently (their fitting jobs are independent Spark jobs that the
-    scheduler runs side by side), and their results are one union plan.
+    Each split is numbered once and drawn for every seed in one join; the draws are
+    written once, partitioned by replicate, and each replicate reads only its own
+    partition. Replicates are then cleaned and fitted concurrently (independent Spark
+    jobs the scheduler runs side by side); their results form one union plan.
     """
     seeds = [int(s) for s in seeds]
-    train_sampler = BootstrapSampler(train, key, keep_numbered=True)
-    test_sampler = BootstrapSampler(test, key, keep_numbered=True)
+    train_sampler = BootstrapSampler(train, key)
+    test_sampler = BootstrapSampler(test, key)
+    size_train = train_sampler.n_rows if n_train is None else n_train
+    size_test = test_sampler.n_rows if n_test is None else n_test
+    train_draws = stable(train_sampler.sample_many(size_train, seeds), "train-samples", ["replicate"])
+    test_draws = stable(test_sampler.sample_many(size_test, seeds), "test-samples", ["replicate"])
 
     def one(seed: int) -> DataFrame:
-        rows = holdout_features(train_sampler, test_sampler, n_train, n_test, seed, key)
-        return rows.select(F.lit(seed).alias("replicate"), *rows.columns)
+        mine = F.col("replicate") == F.lit(seed)
+        model, _ = fit_sample(train_draws.where(mine).drop("replicate"), size_train)
+        rows = split_datetime(test_draws.where(mine), "date_time")
+        return transform_holdout(model, rows)
 
     with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
         parts = list(pool.map(one, seeds))

@@ -52,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def stable(df: DataFrame, name: str = "stage") -> DataFrame:
+def stable(df: DataFrame, name: str = "stage", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once and continue from the written copy.
 
     With a shared checkpoint folder the rows are written there as Parquet and read
@@ -64,8 +64,8 @@ def stable(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     if checkpoint_dir(spark):
         path = scratch_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
+        return spark.read.parquet(path).select(*df.columns)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
