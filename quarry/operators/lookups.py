@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import leave_one_out_mean
+from quarry.operators.skew import join_lookup
 
 # Search and property features summarised per property, in output order.
 STAT_FEATURES = (
@@ -55,9 +56,10 @@ def search_range(df: DataFrame, search: str = "srch_id", value: str = "orig_dest
 
 
 def with_search_range(df: DataFrame, search: str = "srch_id", value: str = "orig_destination_distance", out: str = "max_distance_diff") -> DataFrame:
-    """Each row with the range of ``value`` over its search."""
-    ranges = search_range(df, search, value, out)
-    return df.join(ranges, search, "left").select(*df.columns, out)
+    """Each row with the range of ``value`` over its search (hot searches salted)."""
+    v = F.col(value)
+    ranges = df.groupBy(search).agg((F.max(v) - F.min(v)).alias(out), F.count(F.lit(1)).alias("_rows"))
+    return join_lookup(df, ranges, search, weight="_rows").select(*df.columns, out)
 
 
 def mean_position(df: DataFrame, key: str = "prop_id", position: str = "position", flag: str = "random_bool") -> DataFrame:
@@ -148,10 +150,11 @@ def leave_one_out_priors(df: DataFrame, key: str = "prop_id", labels: Sequence[s
     is split by the partial aggregate and the skew-aware join instead of landing whole
     in one task. NULL for a one-row key and for a NULL key.
     """
+    counts = F.count(F.lit(1)).alias("_rows")
     sums = _keyed(df, [key]).groupBy(key).agg(
-        *[x for l in labels for x in (F.sum(l).alias(f"_{l}_sum"), F.count(l).alias(f"_{l}_n"))]
+        counts, *[x for l in labels for x in (F.sum(l).alias(f"_{l}_sum"), F.count(l).alias(f"_{l}_n"))]
     )
-    joined = df.join(sums, key, "left")
+    joined = join_lookup(df, sums, key, weight="_rows")
     priors = [leave_one_out_mean(F.col(f"_{l}_sum"), F.col(f"_{l}_n"), F.col(l)).alias(n) for l, n in zip(labels, names)]
     return joined.select(*df.columns, *priors)
 
@@ -159,7 +162,7 @@ def leave_one_out_priors(df: DataFrame, key: str = "prop_id", labels: Sequence[s
 def peer_counts(df: DataFrame, key: str = "prop_id", out: str = "previous_searches") -> DataFrame:
     """Each row with the number of other rows sharing its key (NULL for a NULL key)."""
     counts = key_counts(df, key, "_n")
-    return df.join(counts, key, "left").select(*df.columns, (F.col("_n") - F.lit(1)).alias(out))
+    return join_lookup(df, counts, key, weight="_n").select(*df.columns, (F.col("_n") - F.lit(1)).alias(out))
 
 
 def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str] | str) -> DataFrame:

@@ -17,6 +17,7 @@ of partition ids, so a recomputed partition gets the same numbers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -112,12 +113,18 @@ def number_rows_by_key(
 ) -> tuple[DataFrame, int]:
     """Number rows 0..N-1 in a stable order defined by a unique ``key``; returns (rows, N).
 
-    The order is by hash cell, then key: any numbering works for sampling, and hash
-    cells are balanced whatever the key's distribution.
+    The order is by a 64-bit hash of the key, then the key: any fixed order works for
+    sampling, and hash ranges are balanced whatever the key's distribution. Cells are
+    the hash's leading bits, so the numbering is the same for any number of cells.
     """
     buckets = buckets or default_buckets(df)
-    cell = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
-    return _number_cells(df, cell, [key], index_col)
+    bits = max(1, math.ceil(math.log2(buckets)))
+    h = F.xxhash64(F.col(key))
+    # Flipping the sign bit maps signed hash order to unsigned order of the top bits.
+    cell = F.shiftrightunsigned(h.bitwiseXOR(F.lit(-(1 << 63))), 64 - bits)
+    hashed = df.withColumn("_h", h)
+    numbered, n = _number_cells(hashed, cell, ["_h", key], index_col)
+    return numbered.drop("_h"), n
 
 
 def with_row_index(df: DataFrame, order_by: Sequence[str] = ("row_id",), index_col: str = "row_index") -> DataFrame:

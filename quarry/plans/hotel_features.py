@@ -36,6 +36,7 @@ from quarry.operators.lookups import (
     with_search_range,
 )
 from quarry.operators.sampling import BootstrapSampler
+from quarry.operators.skew import join_lookup
 from quarry.session import stable
 
 KEY = "prop_id"
@@ -73,26 +74,33 @@ class PropertyModel:
 
 
 def fit(train_clean: DataFrame) -> PropertyModel:
-    profile = property_profile(with_search_range(train_clean), KEY, STAT_FEATURES, keep_sums=True)
+    """Fit the property profile, the pair booking counts and the overall label means.
+
+    The two lookups are written once: each feeds a join and the search for hot keys.
+    """
+    profile = stable(property_profile(with_search_range(train_clean), KEY, STAT_FEATURES, keep_sums=True), "profile")
     mean_click, mean_booking = label_means(train_clean, LABELS)
     # Booking counts of every (property, destination) pair of the training rows,
     # including a NULL destination, which gets no count. Joined to the profile this
     # gives one lookup row per training pair, so the training rows need one join.
     dest = F.col(PAIR[1])
-    pairs = (
+    pairs = stable(
         train_clean.where(F.col(KEY).isNotNull())
         .groupBy(*PAIR)
-        .agg(F.when(dest.isNotNull(), F.coalesce(F.sum("booking_bool"), F.lit(0))).cast("bigint").alias("booking_count"))
-    )
-    pair_profile = pairs.join(profile, KEY).select(
-        F.col(KEY).alias("_key"), F.col(PAIR[1]).alias("_dest"), *[c for c in pairs.columns + profile.columns if c not in PAIR]
+        .agg(
+            F.when(dest.isNotNull(), F.coalesce(F.sum("booking_bool"), F.lit(0))).cast("bigint").alias("booking_count"),
+            F.count(F.lit(1)).alias("_rows"),
+        ),
+        "pairs",
     )
+    pair_profile = pairs.join(profile, KEY)
     bookings = pairs.where(dest.isNotNull())
     return PropertyModel(profile, bookings, mean_click, mean_booking, pair_profile)
 
 
 def _enrich(rows: DataFrame, model: PropertyModel) -> DataFrame:
-    return rows.join(model.profile, KEY, "left").join(model.bookings, list(PAIR), "left")
+    with_profile = join_lookup(rows, model.profile, [KEY], weight="n_rows", materialize=False)
+    return join_lookup(with_profile, model.bookings, list(PAIR), weight="_rows", materialize=False)
 
 
 def transform_holdout(model: PropertyModel, rows: DataFrame) -> DataFrame:
@@ -121,9 +129,7 @@ def transform_train(model: PropertyModel, train_clean: DataFrame) -> DataFrame:
     if model.pair_profile is None:
         joined = _enrich(rows, model)
     else:
-        lookup = model.pair_profile
-        on = (rows[KEY] == lookup["_key"]) & rows[PAIR[1]].eqNullSafe(lookup["_dest"])
-        joined = rows.join(lookup, on, "left")
+        joined = join_lookup(rows, model.pair_profile, list(PAIR), weight="_rows", null_safe=[PAIR[1]], materialize=False)
     priors = [
         F.coalesce(
             leave_one_out_mean(F.col(f"_{label}_sum"), F.col(f"_{label}_n"), F.col(label)), F.lit(mean)

@@ -110,3 +110,24 @@ def test_train_pair_join_equals_two_joins(spark, tables):
     assert one_join.columns == two_joins.columns
     assert one_join.count() == cleaned.count()
     assert _rounded(one_join.collect()) == _rounded(two_joins.collect())
+
+
+def test_salted_feature_joins_change_nothing(spark, tables, monkeypatch):
+    from quarry.operators import skew
+
+    train, test = tables
+    plain = _rounded(holdout_features(train, test, 3000, 800, seed=2).collect())
+    plain_train = _rounded(train_features(train, 3000, seed=2).collect())
+    # With 200 partitions, every property over 1/200 of the rows counts as hot.
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        salted = holdout_features(train, test, 3000, 800, seed=2)
+        assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
+        assert _rounded(salted.collect()) == plain
+        salted_train = train_features(train, 3000, seed=2)
+        assert "_salt" in salted_train._jdf.queryExecution().executedPlan().toString()
+        assert _rounded(salted_train.collect()) == plain_train
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

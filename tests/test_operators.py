@@ -143,3 +143,39 @@ def test_apply_stages(spark):
         (lambda d, other, how="inner": d.join(other, "a", how), (df.select("a"),), {"how": "left"}),
     )
     assert out.collect()[0].asDict() == {"a": 1, "b": 2, "c": 3, "d": 9}
+
+
+def test_hot_keys_are_salted_without_changing_results(spark, monkeypatch):
+    from quarry.operators import skew
+    from quarry.operators.lookups import peer_counts
+
+    # A third of the rows share one property; one row has no property.
+    df = spark.range(3000).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") == 7, F.lit(None)).when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50 + 2).alias("prop_id"),
+        (F.col("id") % 2).alias("click_bool"),
+        (F.col("id") % 5 == 0).cast("long").alias("booking_bool"),
+        F.when(F.col("id") % 4 == 0, F.lit(None)).otherwise((F.col("id") % 97).cast("double")).alias("d"),
+    )
+    plain_loo = sorted(map(tuple, leave_one_out_priors(df).collect()), key=repr)
+    plain_peers = sorted(map(tuple, peer_counts(df).collect()), key=repr)
+    plain_range = sorted(map(tuple, with_search_range(df, "prop_id", "d").collect()), key=repr)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    assert skew.hot_keys(df.groupBy("prop_id").count(), ["prop_id"], "count") == [(1,)]
+    salted = leave_one_out_priors(df)
+    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, salted.collect()), key=repr) == plain_loo
+    assert sorted(map(tuple, peer_counts(df).collect()), key=repr) == plain_peers
+    assert sorted(map(tuple, with_search_range(df, "prop_id", "d").collect()), key=repr) == plain_range
+
+
+def test_bootstrap_does_not_depend_on_shuffle_partitions(spark):
+    df = spark.createDataFrame([(i, i * 3) for i in range(400)], "row_id bigint, g bigint")
+    first = sorted(map(tuple, BootstrapSampler(df).sample(900, seed=4).collect()))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    try:
+        second = sorted(map(tuple, BootstrapSampler(df.repartition(5)).sample(900, seed=4).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert first == second
