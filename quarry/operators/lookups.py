@@ -38,6 +38,8 @@ STAT_FEATURES = (
 )
 
 LABELS = ("click_bool", "booking_bool")
+# Per-key row count carried by a lookup so that its join can find hot keys.
+ROWS = "_rows"
 PRIORS = ("click_prior", "booking_prior")
 
 
@@ -62,15 +64,24 @@ def with_search_range(df: DataFrame, search: str = "srch_id", value: str = "orig
     return join_lookup(df, ranges, search, weight="_rows").select(*df.columns, out)
 
 
-def mean_position(df: DataFrame, key: str = "prop_id", position: str = "position", flag: str = "random_bool") -> DataFrame:
+def _rows(with_rows: bool) -> list[Column]:
+    """The per-key row count ``_rows`` that lets a join find hot keys, when asked for."""
+    return [F.count(F.lit(1)).alias(ROWS)] if with_rows else []
+
+
+def mean_position(
+    df: DataFrame, key: str = "prop_id", position: str = "position", flag: str = "random_bool", with_rows: bool = False
+) -> DataFrame:
     """Mean ``position`` per key over rows whose ``flag`` is 0."""
     rows = _keyed(df, [key]).where(F.col(flag).cast("int") == 0)
-    return rows.groupBy(key).agg(F.avg(position).alias("mean_train_position"))
+    return rows.groupBy(key).agg(F.avg(position).alias("mean_train_position"), *_rows(with_rows))
 
 
-def label_rates(df: DataFrame, key: str = "prop_id", labels: Sequence[str] = LABELS, names: Sequence[str] = PRIORS) -> DataFrame:
+def label_rates(
+    df: DataFrame, key: str = "prop_id", labels: Sequence[str] = LABELS, names: Sequence[str] = PRIORS, with_rows: bool = False
+) -> DataFrame:
     """Mean of each 0/1 label per key, unsmoothed."""
-    return _keyed(df, [key]).groupBy(key).agg(*[F.avg(l).alias(n) for l, n in zip(labels, names)])
+    return _keyed(df, [key]).groupBy(key).agg(*[F.avg(l).alias(n) for l, n in zip(labels, names)], *_rows(with_rows))
 
 
 def label_means(df: DataFrame, labels: Sequence[str] = LABELS) -> list[float | None]:
@@ -84,16 +95,20 @@ def key_counts(df: DataFrame, key: str = "prop_id", out: str = "n_rows") -> Data
     return _keyed(df, [key]).groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def booking_counts(df: DataFrame, keys: Sequence[str] = ("prop_id", "srch_destination_id"), label: str = "booking_bool") -> DataFrame:
+def booking_counts(
+    df: DataFrame, keys: Sequence[str] = ("prop_id", "srch_destination_id"), label: str = "booking_bool", with_rows: bool = False
+) -> DataFrame:
     """Bookings per key pair; 0 when the pair's labels are all 0 or NULL."""
     return _keyed(df, keys).groupBy(*keys).agg(
-        F.coalesce(F.sum(label), F.lit(0)).cast("bigint").alias("booking_count")
+        F.coalesce(F.sum(label), F.lit(0)).cast("bigint").alias("booking_count"), *_rows(with_rows)
     )
 
 
-def mean_search_range(df_with_range: DataFrame, key: str = "prop_id", range_col: str = "max_distance_diff") -> DataFrame:
+def mean_search_range(
+    df_with_range: DataFrame, key: str = "prop_id", range_col: str = "max_distance_diff", with_rows: bool = False
+) -> DataFrame:
     """Mean per key of each row's search range (over rows, not distinct searches)."""
-    return _keyed(df_with_range, [key]).groupBy(key).agg(F.avg(range_col).alias(f"mean_{range_col}"))
+    return _keyed(df_with_range, [key]).groupBy(key).agg(F.avg(range_col).alias(f"mean_{range_col}"), *_rows(with_rows))
 
 
 def stat_columns(features: Sequence[str] = STAT_FEATURES) -> list[str]:
@@ -108,9 +123,9 @@ def _stat_aggs(features: Sequence[str]) -> list[Column]:
     return out
 
 
-def feature_stats(df: DataFrame, key: str = "prop_id", features: Sequence[str] = STAT_FEATURES) -> DataFrame:
+def feature_stats(df: DataFrame, key: str = "prop_id", features: Sequence[str] = STAT_FEATURES, with_rows: bool = False) -> DataFrame:
     """Mean and sample standard deviation of each feature per key."""
-    return _keyed(df, [key]).groupBy(key).agg(*_stat_aggs(features))
+    return _keyed(df, [key]).groupBy(key).agg(*_stat_aggs(features), *_rows(with_rows))
 
 
 PROFILE_COLUMNS = ("mean_train_position", "click_prior", "booking_prior", "n_rows", "mean_max_distance_diff")
@@ -165,11 +180,14 @@ def peer_counts(df: DataFrame, key: str = "prop_id", out: str = "previous_search
     return join_lookup(df, counts, key, weight="_n").select(*df.columns, (F.col("_n") - F.lit(1)).alias(out))
 
 
-def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """Left equi-join of a per-key lookup; unmatched rows and NULL keys get NULL."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    extra = [c for c in lookup.columns if c not in keys]
-    return df.join(lookup, keys, "left").select(*df.columns, *extra)
+def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str] | str, weight: str | None = None) -> DataFrame:
+    """Left equi-join of a per-key lookup; unmatched rows and NULL keys get NULL.
+
+    ``weight`` names the lookup's per-key row count: keys with very many rows are then
+    salted (see ``quarry.operators.skew``) and the count column is dropped.
+    """
+    joined = join_lookup(df, lookup, keys, weight=weight)
+    return joined.drop(weight) if weight else joined
 
 
 def fill_with_mean(df: DataFrame, target: str, source_df: DataFrame, source: str) -> DataFrame:
@@ -188,11 +206,11 @@ def target_encode(
     """Rows with the training mean of each label for their key, defaulting to the overall
     training mean for unseen or NULL keys."""
     means = label_means(train, labels)
-    joined = attach(rows, label_rates(train, key, labels, names), key)
+    joined = attach(rows, label_rates(train, key, labels, names, with_rows=True), key, weight=ROWS)
     return joined.withColumns({n: F.coalesce(F.col(n), F.lit(m)) for n, m in zip(names, means)})
 
 
 def count_encode(rows: DataFrame, train: DataFrame, key: str = "prop_id", out: str = "previous_searches") -> DataFrame:
     """Rows with the training row count of their key minus one; 0 when unseen or NULL."""
-    joined = attach(rows, key_counts(train, key, "_n"), key)
+    joined = join_lookup(rows, key_counts(train, key, "_n"), key, weight="_n")
     return joined.withColumn(out, F.coalesce(F.col("_n") - F.lit(1), F.lit(0)).cast("bigint")).drop("_n")

@@ -30,6 +30,7 @@ from quarry.operators.group_apply import VALUE_RANGE, group_transform
 from quarry.operators.lookups import (
     LABELS,
     PRIORS,
+    ROWS,
     STAT_FEATURES,
     attach,
     booking_counts,
@@ -165,7 +166,9 @@ def hotel_mean_distance_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_join_mean_distance_range(spark: SparkSession, folder: str) -> DataFrame:
     test = load_test(spark, folder).select("row_id", "prop_id")
-    return test.join(_mean_distance_range(spark, folder), "prop_id", "left").select("row_id", "mean_max_distance_diff")
+    df = load_train(spark, folder).select("prop_id", "srch_id", "orig_destination_distance")
+    lookup = mean_search_range(with_search_range(df), "prop_id", with_rows=True)
+    return attach(test, lookup, "prop_id", weight=ROWS).select("row_id", "mean_max_distance_diff")
 
 
 def hotel_prop_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,9 +176,9 @@ def hotel_prop_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_join_prop_stats(spark: SparkSession, folder: str) -> DataFrame:
-    stats = feature_stats(load_train(spark, folder), "prop_id", STAT_FEATURES)
+    stats = feature_stats(load_train(spark, folder), "prop_id", STAT_FEATURES, with_rows=True)
     test = load_test(spark, folder).select("row_id", "prop_id")
-    return test.join(stats, "prop_id", "left").select("row_id", *stat_columns(STAT_FEATURES))
+    return attach(test, stats, "prop_id", weight=ROWS).select("row_id", *stat_columns(STAT_FEATURES))
 
 
 def hotel_prop_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,9 +191,8 @@ def hotel_mean_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_join_mean_position(spark: SparkSession, folder: str) -> DataFrame:
     test = load_test(spark, folder).select("row_id", "prop_id")
-    return test.join(mean_position(load_train(spark, folder)), "prop_id", "left").select(
-        "row_id", "prop_id", "mean_train_position"
-    )
+    lookup = mean_position(load_train(spark, folder), with_rows=True)
+    return attach(test, lookup, "prop_id", weight=ROWS).select("row_id", "prop_id", "mean_train_position")
 
 
 def hotel_leave_one_out_priors(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,9 +242,9 @@ def hotel_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_join_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
-    counts = booking_counts(load_train(spark, folder))
+    counts = booking_counts(load_train(spark, folder), with_rows=True)
     test = load_test(spark, folder).select("row_id", "prop_id", "srch_destination_id")
-    return attach(test, counts, ["prop_id", "srch_destination_id"]).select("row_id", "booking_count")
+    return attach(test, counts, ["prop_id", "srch_destination_id"], weight=ROWS).select("row_id", "booking_count")
 
 
 # --- the feature job -----------------------------------------------------------
