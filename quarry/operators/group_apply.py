@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.skew import join_lookup
+
 
 @dataclass(frozen=True)
 class GroupReducer:
@@ -41,26 +43,32 @@ VALUE_RANGE = GroupReducer(_range_partial, _range_final, "lo DOUBLE, hi DOUBLE")
 
 
 def group_values(df: DataFrame, key: str, value: str, reducer: GroupReducer, out: str = "group_value") -> DataFrame:
-    """One row per non-NULL key with ``reducer`` applied to the key's values."""
+    """One row per non-NULL key with ``reducer`` applied to the key's values, and the
+    key's row count ``_rows``."""
     key_type = df.schema[key].dataType.simpleString()
 
     def partial_states(batches):
         for pdf in batches:
-            states = reducer.partial(pdf.groupby(key, sort=False)[value])
+            grouped = pdf.groupby(key, sort=False)[value]
+            states = reducer.partial(grouped)
+            states["_rows"] = grouped.size()
             yield states.reset_index()
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [reducer.final(pdf)]})
+        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [reducer.final(pdf)], "_rows": [int(pdf["_rows"].sum())]})
 
     states = (
         df.where(F.col(key).isNotNull())
         .select(key, F.col(value).cast("double").alias(value))
-        .mapInPandas(partial_states, f"{key} {key_type}, {reducer.state_schema}")
+        .mapInPandas(partial_states, f"{key} {key_type}, {reducer.state_schema}, _rows BIGINT")
     )
-    return states.groupBy(key).applyInPandas(finish, f"{key} {key_type}, {out} DOUBLE")
+    return states.groupBy(key).applyInPandas(finish, f"{key} {key_type}, {out} DOUBLE, _rows BIGINT")
 
 
 def group_transform(df: DataFrame, key: str, value: str, reducer: GroupReducer, out: str = "group_value") -> DataFrame:
-    """Every row of ``df`` with its group's result in ``out`` (NULL for a NULL key)."""
+    """Every row of ``df`` with its group's result in ``out`` (NULL for a NULL key).
+
+    The results carry each key's row count, so the join back salts hot keys.
+    """
     results = group_values(df, key, value, reducer, out)
-    return df.join(results, key, "left").select(*df.columns, out)
+    return join_lookup(df, results, key, weight="_rows").select(*df.columns, out)

@@ -160,6 +160,7 @@ def test_hot_keys_are_salted_without_changing_results(spark, monkeypatch):
     plain_loo = sorted(map(tuple, leave_one_out_priors(df).collect()), key=repr)
     plain_peers = sorted(map(tuple, peer_counts(df).collect()), key=repr)
     plain_range = sorted(map(tuple, with_search_range(df, "prop_id", "d").collect()), key=repr)
+    plain_group = sorted(map(tuple, group_transform(df, "prop_id", "d", VALUE_RANGE).collect()), key=repr)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     assert skew.hot_keys(df.groupBy("prop_id").count(), ["prop_id"], "count") == [(1,)]
     salted = leave_one_out_priors(df)
@@ -167,6 +168,7 @@ def test_hot_keys_are_salted_without_changing_results(spark, monkeypatch):
     assert sorted(map(tuple, salted.collect()), key=repr) == plain_loo
     assert sorted(map(tuple, peer_counts(df).collect()), key=repr) == plain_peers
     assert sorted(map(tuple, with_search_range(df, "prop_id", "d").collect()), key=repr) == plain_range
+    assert sorted(map(tuple, group_transform(df, "prop_id", "d", VALUE_RANGE).collect()), key=repr) == plain_group
 
 
 def test_bootstrap_does_not_depend_on_shuffle_partitions(spark):
