@@ -67,10 +67,12 @@ DEFAULT_SAMPLE_SIZE = 6_000_000
 
 
 def load_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Training searches with NaN read as NULL."""
     return nan_as_null(read_table(spark, folder, TRAIN))
 
 
 def load_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out searches with NaN read as NULL."""
     return nan_as_null(read_table(spark, folder, TEST))
 
 
@@ -93,12 +95,14 @@ def hotel_row_index(spark: SparkSession, folder: str, order_by: Sequence[str] =
 
 
 def hotel_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: 2 if booked, 1 if only clicked, else 0 (the ranking target)."""
     return with_relevance(load_train(spark, folder).select("row_id", "booking_bool", "click_bool")).select(
         "row_id", "relevance"
     )
 
 
 def hotel_split_datetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: calendar year, month and day of the search time."""
     return split_datetime(load_train(spark, folder).select("row_id", "date_time")).select("row_id", "year", "month", "day")
 
 
@@ -113,29 +117,35 @@ def hotel_outlier_fences_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_null_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: price and competitor differences with values outside 3-IQR fences blanked."""
     df = load_train(spark, folder).select("row_id", *OUTLIER_COLUMNS)
     return null_outliers(df, OUTLIER_COLUMNS, 3.0)
 
 
 def hotel_missing_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: how many of its cells are missing."""
     return with_missing_count(load_train(spark, folder)).select("row_id", "missing_count")
 
 
 def hotel_sort_by_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: its missing count and its place when sorted by it (ties by row_id)."""
     counted = with_missing_count(load_train(spark, folder)).select("row_id", "missing_count")
     return sort_by_missing(counted, "missing_count", "row_id", "sort_rank")
 
 
 def hotel_keep_most_complete(spark: SparkSession, folder: str, fraction: float = 0.75) -> DataFrame:
+    """The three quarters of training rows with the fewest missing cells."""
     counted = with_missing_count(load_train(spark, folder)).select("row_id", "missing_count")
     return keep_most_complete(counted, fraction, "missing_count", "row_id")
 
 
 def hotel_clean_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows labelled, date-split, outlier-blanked, counted and cut to the most complete 75%."""
     return clean_train(load_train(spark, folder), id_col="row_id")
 
 
 def hotel_filter_not_random(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows whose results were not shown in random order."""
     return filter_flag(load_train(spark, folder), "random_bool", 0).select("row_id")
 
 
@@ -143,6 +153,7 @@ def hotel_filter_not_random(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_search_distance_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: spread (max - min) of distances within its search."""
     df = load_train(spark, folder).select("row_id", "srch_id", "orig_destination_distance")
     return with_search_range(df).select("row_id", "max_distance_diff")
 
@@ -156,15 +167,18 @@ def hotel_group_function_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mean_distance_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: mean over its rows of their search distance spread."""
     df = load_train(spark, folder).select("prop_id", "srch_id", "orig_destination_distance")
     return mean_search_range(with_search_range(df), "prop_id")
 
 
 def hotel_mean_distance_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: mean over its training rows of their search distance spread."""
     return _mean_distance_range(spark, folder)
 
 
 def hotel_join_mean_distance_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out row: its property's mean training distance spread."""
     test = load_test(spark, folder).select("row_id", "prop_id")
     df = load_train(spark, folder).select("prop_id", "srch_id", "orig_destination_distance")
     lookup = mean_search_range(with_search_range(df), "prop_id", with_rows=True)
@@ -172,41 +186,49 @@ def hotel_join_mean_distance_range(spark: SparkSession, folder: str) -> DataFram
 
 
 def hotel_prop_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: mean and sample deviation of fifteen search and property features."""
     return feature_stats(load_train(spark, folder), "prop_id", STAT_FEATURES)
 
 
 def hotel_join_prop_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out row: its property's training feature means and deviations."""
     stats = feature_stats(load_train(spark, folder), "prop_id", STAT_FEATURES, with_rows=True)
     test = load_test(spark, folder).select("row_id", "prop_id")
     return attach(test, stats, "prop_id", weight=ROWS).select("row_id", *stat_columns(STAT_FEATURES))
 
 
 def hotel_prop_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: every training statistic of the feature job in one table."""
     return property_profile(with_search_range(load_train(spark, folder)), "prop_id", STAT_FEATURES)
 
 
 def hotel_mean_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: mean display position in searches not shown in random order."""
     return mean_position(load_train(spark, folder))
 
 
 def hotel_join_mean_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out row: its property's mean training position."""
     test = load_test(spark, folder).select("row_id", "prop_id")
     lookup = mean_position(load_train(spark, folder), with_rows=True)
     return attach(test, lookup, "prop_id", weight=ROWS).select("row_id", "prop_id", "mean_train_position")
 
 
 def hotel_leave_one_out_priors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: click and booking rates of the other rows of its property."""
     df = load_train(spark, folder).select("row_id", "prop_id", *LABELS)
     return leave_one_out_priors(df).select("row_id", *PRIORS)
 
 
 def hotel_global_label_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall click and booking rates of the training rows."""
     return load_train(spark, folder).agg(
         F.avg("click_bool").alias("mean_click"), F.avg("booking_bool").alias("mean_booking")
     )
 
 
 def hotel_filled_priors(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave-one-out priors with gaps filled by the overall rates."""
     df = load_train(spark, folder).select("row_id", "prop_id", *LABELS)
     priors = leave_one_out_priors(df)
     for prior, label in zip(PRIORS, LABELS):
@@ -215,33 +237,40 @@ def hotel_filled_priors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_prop_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: unsmoothed click and booking rates."""
     return label_rates(load_train(spark, folder))
 
 
 def hotel_target_encode_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out row: its property's training rates, else the overall rates."""
     train = load_train(spark, folder).select("prop_id", *LABELS)
     test = load_test(spark, folder).select("row_id", "prop_id")
     return target_encode(test, train, "prop_id", LABELS, PRIORS)
 
 
 def hotel_prop_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property: number of training rows."""
     return key_counts(load_train(spark, folder), "prop_id", "n_rows")
 
 
 def hotel_previous_searches_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Per training row: how many other training rows show the same property."""
     return peer_counts(load_train(spark, folder).select("row_id", "prop_id")).select("row_id", "previous_searches")
 
 
 def hotel_previous_searches_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out row: training rows of its property minus one (0 if unseen)."""
     test = load_test(spark, folder).select("row_id", "prop_id")
     return count_encode(test, load_train(spark, folder), "prop_id").select("row_id", "previous_searches")
 
 
 def hotel_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per property and destination: number of training bookings."""
     return booking_counts(load_train(spark, folder))
 
 
 def hotel_join_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out row: training bookings of its property and destination (NULL if unseen)."""
     counts = booking_counts(load_train(spark, folder), with_rows=True)
     test = load_test(spark, folder).select("row_id", "prop_id", "srch_destination_id")
     return attach(test, counts, ["prop_id", "srch_destination_id"], weight=ROWS).select("row_id", "booking_count")

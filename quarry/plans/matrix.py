@@ -19,14 +19,17 @@ DEFAULT_SEED = 42
 
 
 def load_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored matrices as cells."""
     return read_table(spark, folder, CELLS)
 
 
 def matrix_transpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored matrix with its axes swapped."""
     return mx.transpose(load_cells(spark, folder))
 
 
 def matrix_add_transpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored matrix plus its transpose, cell by cell."""
     return mx.add_transpose(load_cells(spark, folder))
 
 
@@ -39,6 +42,7 @@ def matrix_pair_ids(cells: DataFrame) -> tuple[int, int]:
 
 
 def matrix_add_pair(spark: SparkSession, folder: str, a: int | None = None, b: int | None = None) -> DataFrame:
+    """Cell-by-cell sum of two stored matrices (by default the two lowest ids)."""
     cells = load_cells(spark, folder)
     if a is None or b is None:
         a, b = matrix_pair_ids(cells)
@@ -46,30 +50,37 @@ def matrix_add_pair(spark: SparkSession, folder: str, a: int | None = None, b: i
 
 
 def matrix_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of the cells of each stored matrix."""
     return mx.totals(load_cells(spark, folder))
 
 
 def matrix_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the cells of each stored matrix."""
     return mx.means(load_cells(spark, folder))
 
 
 def matrix_symmetric_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of the cells of each stored matrix plus its transpose."""
     return mx.symmetric_totals(load_cells(spark, folder))
 
 
 def matrix_random(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A seeded random matrix on the cells of each stored matrix."""
     return mx.random_like(load_cells(spark, folder), seed)
 
 
 def matrix_random_mean(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Mean of a seeded random matrix in the shape of each stored matrix."""
     return mx.means(mx.random_like(load_cells(spark, folder), seed))
 
 
 def matrix_random_symmetric_total(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sum of a seeded random square matrix plus its transpose, per stored side."""
     return mx.symmetric_totals(mx.random_square_like(load_cells(spark, folder), seed))
 
 
 def range_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoke job: the cell rows numbered from 0 and the numbers summed."""
     return mx.row_count_sum(load_cells(spark, folder))
 
 
