@@ -57,11 +57,20 @@ def search_range(df: DataFrame, search: str = "srch_id", value: str = "orig_dest
     return df.groupBy(search).agg((F.max(v) - F.min(v)).alias(out))
 
 
-def with_search_range(df: DataFrame, search: str = "srch_id", value: str = "orig_destination_distance", out: str = "max_distance_diff") -> DataFrame:
-    """Each row with the range of ``value`` over its search (hot searches salted)."""
+def with_search_range(
+    df: DataFrame,
+    search: str = "srch_id",
+    value: str = "orig_destination_distance",
+    out: str = "max_distance_diff",
+    row_bound: int | None = None,
+) -> DataFrame:
+    """Each row with the range of ``value`` over its search (hot searches salted).
+
+    ``row_bound`` is an upper bound on the rows of ``df`` when the caller knows one.
+    """
     v = F.col(value)
     ranges = df.groupBy(search).agg((F.max(v) - F.min(v)).alias(out), F.count(F.lit(1)).alias("_rows"))
-    return join_lookup(df, ranges, search, weight="_rows").select(*df.columns, out)
+    return join_lookup(df, ranges, search, weight="_rows", total=row_bound).select(*df.columns, out)
 
 
 def _rows(with_rows: bool) -> list[Column]:

@@ -34,12 +34,16 @@ def _key_match(keys: Sequence[str], hot: list[tuple], prefix: str = "") -> Colum
 
 
 def hot_keys(lookup: DataFrame, keys: Sequence[str], weight: str, min_rows: int | None = None) -> list[tuple]:
-    """Keys whose ``weight`` (row count) exceeds an average shuffle partition's share."""
+    """Keys whose ``weight`` (row count) exceeds an average shuffle partition's share.
+
+    One small aggregate gives the total and the largest weight; only when some key
+    qualifies does a second pass list the hot keys.
+    """
     min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     parts = shuffle_partitions(lookup.sparkSession)
-    total = lookup.agg(F.sum(weight)).first()[0] or 0
-    threshold = max(min_rows, total / parts)
-    if total < threshold:
+    total, largest = lookup.agg(F.sum(weight), F.max(weight)).first()
+    threshold = max(min_rows, (total or 0) / parts)
+    if not largest or largest < threshold:
         return []
     rows = lookup.where(F.col(weight) >= F.lit(threshold)).select(*keys).limit(parts + 1).collect()
     return [tuple(r) for r in rows]
@@ -53,17 +57,23 @@ def join_lookup(
     null_safe: Sequence[str] = (),
     min_rows: int | None = None,
     materialize: bool = True,
+    total: int | None = None,
 ) -> DataFrame:
     """``rows`` left-joined to ``lookup`` (one row per key), hot keys salted.
 
     ``weight`` names the lookup column holding each key's row count; without it no key
     is treated as hot. Keys in ``null_safe`` also match NULL to NULL. A weighted lookup
-    is written once first (``materialize=False`` when it already is). Output: the
-    columns of ``rows`` followed by the lookup's other columns.
+    is written once first (``materialize=False`` when it already is). ``total``, an
+    upper bound on the summed weights when the caller knows one, skips the search
+    when no key can be hot. Output: the columns of ``rows`` followed by the lookup's
+    other columns.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     extra = [c for c in lookup.columns if c not in keys]
     hot: list[tuple] = []
+    floor = MIN_HOT_ROWS if min_rows is None else min_rows
+    if total is not None and total < floor:
+        weight = None
     if weight:
         # Written once, so finding the hot keys does not compute the lookup twice.
         lookup = stable(lookup, "lookup") if materialize else lookup

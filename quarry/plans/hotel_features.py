@@ -71,14 +71,17 @@ class PropertyModel:
     mean_click: float | None
     mean_booking: float | None
     pair_profile: DataFrame | None = None
+    row_bound: int | None = None
 
 
-def fit(train_clean: DataFrame) -> PropertyModel:
+def fit(train_clean: DataFrame, row_bound: int | None = None) -> PropertyModel:
     """Fit the property profile, the pair booking counts and the overall label means.
 
     The two lookups are written once: each feeds a join and the search for hot keys.
+    ``row_bound`` is an upper bound on the training rows when the caller knows one.
     """
-    profile = stable(property_profile(with_search_range(train_clean), KEY, STAT_FEATURES, keep_sums=True), "profile")
+    ranged = with_search_range(train_clean, row_bound=row_bound)
+    profile = stable(property_profile(ranged, KEY, STAT_FEATURES, keep_sums=True), "profile")
     mean_click, mean_booking = label_means(train_clean, LABELS)
     # Booking counts of every (property, destination) pair of the training rows,
     # including a NULL destination, which gets no count. Joined to the profile this
@@ -95,12 +98,13 @@ def fit(train_clean: DataFrame) -> PropertyModel:
     )
     pair_profile = pairs.join(profile, KEY)
     bookings = pairs.where(dest.isNotNull())
-    return PropertyModel(profile, bookings, mean_click, mean_booking, pair_profile)
+    return PropertyModel(profile, bookings, mean_click, mean_booking, pair_profile, row_bound)
 
 
 def _enrich(rows: DataFrame, model: PropertyModel) -> DataFrame:
-    with_profile = join_lookup(rows, model.profile, [KEY], weight="n_rows", materialize=False)
-    return join_lookup(with_profile, model.bookings, list(PAIR), weight="_rows", materialize=False)
+    bound = model.row_bound
+    with_profile = join_lookup(rows, model.profile, [KEY], weight="n_rows", materialize=False, total=bound)
+    return join_lookup(with_profile, model.bookings, list(PAIR), weight="_rows", materialize=False, total=bound)
 
 
 def transform_holdout(model: PropertyModel, rows: DataFrame) -> DataFrame:
@@ -125,11 +129,13 @@ def transform_train(model: PropertyModel, train_clean: DataFrame) -> DataFrame:
     its (property, destination) pair: one join to the pair-level lookup brings both
     the property profile and the booking count.
     """
-    rows = with_search_range(train_clean)
+    rows = with_search_range(train_clean, row_bound=model.row_bound)
     if model.pair_profile is None:
         joined = _enrich(rows, model)
     else:
-        joined = join_lookup(rows, model.pair_profile, list(PAIR), weight="_rows", null_safe=[PAIR[1]], materialize=False)
+        joined = join_lookup(
+            rows, model.pair_profile, list(PAIR), weight="_rows", null_safe=[PAIR[1]], materialize=False, total=model.row_bound
+        )
     priors = [
         F.coalesce(
             leave_one_out_mean(F.col(f"_{label}_sum"), F.col(f"_{label}_n"), F.col(label)), F.lit(mean)
@@ -155,7 +161,7 @@ def _sampler(df: DataFrame | BootstrapSampler, key: str) -> BootstrapSampler:
 def fit_sample(sample: DataFrame, size: int) -> tuple[PropertyModel, DataFrame]:
     """Clean a drawn training sample of ``size`` rows (materialised once) and fit."""
     cleaned = stable(clean_train(sample, id_col="draw_id", row_bound=size), "train-clean")
-    return fit(cleaned), cleaned
+    return fit(cleaned, row_bound=size), cleaned
 
 
 def fit_on_sample(
