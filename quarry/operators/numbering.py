@@ -18,6 +18,7 @@ of partition ids, so a recomputed partition gets the same numbers.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -93,10 +94,26 @@ def number_rows(
     )
     staged = df.select("*", *[F.col(c).cast("double").alias(v) for c, v in zip(order_by, values)])
     bucketed = bucketizer.transform(staged)
+    # With two columns, a leading value is cut by the second column only as finely as
+    # its share of rows needs: a value that filled r of the quantile cuts holds about
+    # r/buckets of the rows and gets about r + 1 pieces, so the number of cells stays
+    # near 2 * buckets however many values repeat.
+    steps = None
+    if len(order_by) == 2:
+        counts = Counter(float(v) for v in raw[0])
+        second = 2 * len(cuts[1]) + 2
+        steps = [1] * (2 * len(cuts[0]) + 2)
+        for j, value in enumerate(cuts[0], start=1):
+            steps[2 * j] = max(1, second // (counts[value] + 1))
     cell = F.lit(0).cast("bigint")
     single_value = F.lit(True)
-    for v, b, c in zip(values, bucket_cols, cuts):
+    leading = None
+    for i, (v, b, c) in enumerate(zip(values, bucket_cols, cuts)):
         piece = _piece(F.col(v), c, F.col(b))
+        if i == 0:
+            leading = piece
+        elif steps is not None:
+            piece = F.floor(piece / F.element_at(F.lit(steps), leading + F.lit(1))).cast("int")
         digit = F.when(single_value, piece).otherwise(F.lit(0))
         cell = cell * F.lit(2 * len(c) + 2) + digit.cast("bigint")
         single_value = single_value & (F.col(v).isNull() | (piece % 2 == 0))

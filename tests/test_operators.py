@@ -181,3 +181,27 @@ def test_bootstrap_does_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert first == second
+
+
+def test_numbering_cells_stay_few_with_repeated_leading_values(spark):
+    # Thirty leading values, one holding half the rows; the second column is unique.
+    rows = [(i, 0 if i % 2 else i % 30) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id bigint, k int")
+    numbered, n = number_rows(df, ["k", "id"], "idx", buckets=32)
+    want = {r[0]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert n == 6000 and {r.id: r.idx for r in numbered.collect()} == want
+    from quarry.operators import numbering
+
+    cells = []
+    original = numbering._number_cells
+
+    def spy(frame, cell, order, index_col):
+        cells.append(frame.select(cell.alias("c")).distinct().count())
+        return original(frame, cell, order, index_col)
+
+    numbering._number_cells = spy
+    try:
+        number_rows(df, ["k", "id"], "idx", buckets=32)
+    finally:
+        numbering._number_cells = original
+    assert cells[0] <= 4 * 32
