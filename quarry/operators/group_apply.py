@@ -1,11 +1,15 @@
 """A caller's per-group function of one column, repeated on every row of the group.
 
-The function is given in two vectorised parts so that no group has to sit whole in
+The function is given in three vectorised parts so that no group has to sit whole in
 one task: ``partial`` reduces the rows of each key within one Arrow batch to a small
-state (pandas ``groupby`` per batch, like a map-side combine), and ``final`` reduces
-all states of a key to the result. States are shuffled by key and finished with one
-pandas call per key; the result is joined back to the rows. Python sees column
-batches only, never single rows.
+state (pandas ``groupby`` per batch), ``combine`` merges states of the same key into
+one, and ``final`` turns a key's merged states into the result. Within each input
+partition the states of all its batches are merged as they arrive (a map-side
+combine, as Spark's own partial aggregation does), so every partition sends at most
+one state per key. States are shuffled by key and finished with one pandas call per
+key, which sees at most one state per input partition however many rows the key has;
+the result is joined back to the rows. Python sees column batches only, never single
+rows.
 """
 
 from __future__ import annotations
@@ -19,13 +23,19 @@ from pyspark.sql import functions as F
 
 from quarry.operators.skew import join_lookup
 
+# Pending state rows in one partition that trigger a merge of the states so far.
+MERGE_EVERY = 100_000
+
 
 @dataclass(frozen=True)
 class GroupReducer:
-    """``partial``: SeriesGroupBy -> DataFrame of state columns indexed by key.
+    """``partial``: SeriesGroupBy of values -> DataFrame of state columns indexed by key.
+    ``combine``: DataFrameGroupBy of states -> DataFrame of one merged state per key
+    (indexed by key); it must not depend on how states are split or ordered.
     ``final``: DataFrame of one key's states -> scalar result."""
 
     partial: Callable[[pd.core.groupby.SeriesGroupBy], pd.DataFrame]
+    combine: Callable[[pd.core.groupby.DataFrameGroupBy], pd.DataFrame]
     final: Callable[[pd.DataFrame], float]
     state_schema: str
 
@@ -34,34 +44,65 @@ def _range_partial(values: pd.core.groupby.SeriesGroupBy) -> pd.DataFrame:
     return values.agg(["min", "max"]).rename(columns={"min": "lo", "max": "hi"})
 
 
+def _range_combine(states: pd.core.groupby.DataFrameGroupBy) -> pd.DataFrame:
+    return states.agg(lo=("lo", "min"), hi=("hi", "max"))
+
+
 def _range_final(states: pd.DataFrame) -> float:
     return states["hi"].max() - states["lo"].min()
 
 
 # Max minus min of the group's non-NULL values; NULL when it has none.
-VALUE_RANGE = GroupReducer(_range_partial, _range_final, "lo DOUBLE, hi DOUBLE")
+VALUE_RANGE = GroupReducer(_range_partial, _range_combine, _range_final, "lo DOUBLE, hi DOUBLE")
 
 
-def group_values(df: DataFrame, key: str, value: str, reducer: GroupReducer, out: str = "group_value") -> DataFrame:
-    """One row per non-NULL key with ``reducer`` applied to the key's values, and the
-    key's row count ``_rows``."""
+def _merge(states: list[pd.DataFrame], key: str, reducer: GroupReducer) -> pd.DataFrame:
+    """One state row per key from several state frames (``_rows`` summed)."""
+    stacked = pd.concat(states, ignore_index=True)
+    grouped = stacked.groupby(key, sort=False)
+    merged = reducer.combine(grouped)
+    merged["_rows"] = grouped["_rows"].sum()
+    return merged.reset_index()
+
+
+def key_states(df: DataFrame, key: str, value: str, reducer: GroupReducer) -> DataFrame:
+    """Merged states of each non-NULL key, at most one per key and input partition,
+    with the key's row count in that partition as ``_rows``."""
     key_type = df.schema[key].dataType.simpleString()
 
-    def partial_states(batches):
+    def partition_states(batches):
+        pending: list[pd.DataFrame] = []
+        pending_rows = 0
         for pdf in batches:
+            if pdf.empty:
+                continue
             grouped = pdf.groupby(key, sort=False)[value]
             states = reducer.partial(grouped)
             states["_rows"] = grouped.size()
-            yield states.reset_index()
+            pending.append(states.reset_index())
+            pending_rows += len(states)
+            if pending_rows >= MERGE_EVERY and len(pending) > 1:
+                pending = [_merge(pending, key, reducer)]
+                pending_rows = len(pending[0])
+        if pending:
+            yield _merge(pending, key, reducer)
+
+    return (
+        df.where(F.col(key).isNotNull())
+        .select(key, F.col(value).cast("double").alias(value))
+        .mapInPandas(partition_states, f"{key} {key_type}, {reducer.state_schema}, _rows BIGINT")
+    )
+
+
+def group_values(df: DataFrame, key: str, value: str, reducer: GroupReducer, out: str = "group_value") -> DataFrame:
+    """One row per non-NULL key with ``reducer`` applied to the key's values, and the
+    key's row count ``_rows``."""
+    key_type = df.schema[key].dataType.simpleString()
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({key: [pdf[key].iloc[0]], out: [reducer.final(pdf)], "_rows": [int(pdf["_rows"].sum())]})
 
-    states = (
-        df.where(F.col(key).isNotNull())
-        .select(key, F.col(value).cast("double").alias(value))
-        .mapInPandas(partial_states, f"{key} {key_type}, {reducer.state_schema}, _rows BIGINT")
-    )
+    states = key_states(df, key, value, reducer)
     return states.groupBy(key).applyInPandas(finish, f"{key} {key_type}, {out} DOUBLE, _rows BIGINT")
 
 

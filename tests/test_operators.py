@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import relevance
 from quarry.operators.cleaning import keep_most_complete, null_outliers, outlier_fences
-from quarry.operators.group_apply import VALUE_RANGE, group_transform
+from quarry.operators.group_apply import VALUE_RANGE, group_transform, group_values, key_states
 from quarry.operators.lookups import (
     booking_counts,
     feature_stats,
@@ -117,6 +117,29 @@ def test_search_range_and_group_function(spark):
     assert got2 == want
 
 
+def test_group_states_merge_within_each_partition(spark):
+    # Three keys over 4 partitions, cut into Arrow batches of 7 rows: without the
+    # per-partition merge each key would send a state per batch.
+    df = spark.range(0, 600, 1, 4).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") == 5, F.lit(None)).otherwise(F.col("id") % 3).alias("k"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") * 7 % 101).cast("double")).alias("d"),
+    )
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        states = key_states(df, "k", "d", VALUE_RANGE).collect()
+        got = {r.k: (r.group_value, r._rows) for r in group_values(df, "k", "d", VALUE_RANGE).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(states) <= 4 * 3
+    rows = [r for r in df.collect() if r.k is not None]
+    want = {}
+    for key in {r.k for r in rows}:
+        ds = [r.d for r in rows if r.k == key and r.d is not None]
+        want[key] = (max(ds) - min(ds), sum(1 for r in rows if r.k == key))
+    assert got == want
+
+
 def test_leave_one_out_and_stats(spark):
     df = spark.createDataFrame(
         [(1, "a", 1, 1.0), (2, "a", 0, 2.0), (3, "a", 1, 3.0), (4, "b", 1, 5.0), (5, None, 1, 1.0), (6, None, 0, 1.0)],
