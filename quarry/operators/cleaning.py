@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from quarry.functions.columns import missing_cells, relevance
 from quarry.operators.numbering import number_rows
-from quarry.operators.selection import approx_quantiles, exact_quantiles, order_statistics
+from quarry.operators.selection import COLLECT_LIMIT, approx_quantiles, exact_quantiles, order_statistics
+from quarry.session import stable
 
 # Columns whose extreme values are blanked: price and the eight competitor price
 # differences.
@@ -132,13 +133,22 @@ def sort_by_missing(
 
 
 def keep_most_complete(
-    df: DataFrame, fraction: float = 0.75, count_col: str = "missing_count", tiebreak: str = "row_id"
+    df: DataFrame,
+    fraction: float = 0.75,
+    count_col: str = "missing_count",
+    tiebreak: str = "row_id",
+    collect_limit: int = COLLECT_LIMIT,
 ) -> DataFrame:
     """Keep the ``floor(N * fraction)`` rows with the lowest ``count_col``.
 
     Ties at the cut go to the lower ``tiebreak`` (a unique column). The cut is found from
     the row count per missing count and one exact order statistic of ``tiebreak``
     within the tied group, then applied as a plain filter: no sort of the table.
+
+    A missing count depends on every column, so each pass over ``df`` reads the whole
+    row. When the tied group is too large to be walked in one pass (more than
+    ``collect_limit`` rows), its ``tiebreak`` values are written once and the selection
+    rounds read that one-column copy instead.
     """
     counts = sorted((int(r[0]), int(r[1])) for r in df.groupBy(count_col).count().collect() if r[0] is not None)
     total = sum(n for _, n in counts)
@@ -151,8 +161,12 @@ def keep_most_complete(
             tied_needed = keep - below
             if tied_needed == n:
                 return df.where(F.col(count_col) <= F.lit(value))
-            tied = df.where(F.col(count_col) == F.lit(value))
-            last = order_statistics(tied, tiebreak, [tied_needed - 1], count=n)[tied_needed - 1]
+            tied = df.where(F.col(count_col) == F.lit(value)).select(tiebreak)
+            if n > collect_limit:
+                tied = stable(tied, "tied-keys")
+            last = order_statistics(tied, tiebreak, [tied_needed - 1], count=n, collect_limit=collect_limit)[
+                tied_needed - 1
+            ]
             if isinstance(df.schema[tiebreak].dataType, T.IntegralType):
                 last = int(last)
             return df.where(

@@ -66,10 +66,11 @@ def test_keep_most_complete_known_answer(spark):
     assert sorted(r.row_id for r in keep_most_complete(df, 0.75).collect()) == [1, 2, 3]
 
 
-def test_keep_most_complete_matches_sort_with_hot_count(spark):
+@pytest.mark.parametrize("collect_limit", [5, 50_000])
+def test_keep_most_complete_matches_sort_with_hot_count(spark, collect_limit):
     rows = [(i, 3 if i % 3 else (i % 7)) for i in range(997)]
     df = spark.createDataFrame(rows, "row_id bigint, missing_count int").repartition(4)
-    kept = sorted(r.row_id for r in keep_most_complete(df, 0.75).collect())
+    kept = sorted(r.row_id for r in keep_most_complete(df, 0.75, collect_limit=collect_limit).collect())
     want = sorted(r[0] for r in sorted(rows, key=lambda x: (x[1], x[0]))[: math.floor(997 * 0.75)])
     assert kept == want
 
