@@ -3,13 +3,14 @@
 The function is given in three vectorised parts so that no group has to sit whole in
 one task: ``partial`` reduces the rows of each key within one Arrow batch to a small
 state (pandas ``groupby`` per batch), ``combine`` merges states of the same key into
-one, and ``final`` turns a key's merged states into the result. Within each input
-partition the states of all its batches are merged as they arrive (a map-side
-combine, as Spark's own partial aggregation does), so every partition sends at most
-one state per key. States are shuffled by key and finished with one pandas call per
-key, which sees at most one state per input partition however many rows the key has;
-the result is joined back to the rows. Python sees column batches only, never single
-rows.
+one, and ``final`` turns merged states into results. Within each input partition the
+states of all its batches are merged as they arrive (a map-side combine, as Spark's
+own partial aggregation does), so every partition sends at most one state per key.
+States are then shuffled by key and sorted within each partition, and every Arrow
+batch of sorted states is finished in one pandas step; a key that runs past the end
+of a batch is carried to the next one as a single merged state. Memory is bounded by
+the batch size however many rows a key has, and Python sees column batches only,
+never single rows or single groups. The results are joined back to the rows.
 """
 
 from __future__ import annotations
@@ -32,11 +33,12 @@ class GroupReducer:
     """``partial``: SeriesGroupBy of values -> DataFrame of state columns indexed by key.
     ``combine``: DataFrameGroupBy of states -> DataFrame of one merged state per key
     (indexed by key); it must not depend on how states are split or ordered.
-    ``final``: DataFrame of one key's states -> scalar result."""
+    ``final``: DataFrame of merged states (one row per key, indexed by key) -> Series
+    of results indexed the same way."""
 
     partial: Callable[[pd.core.groupby.SeriesGroupBy], pd.DataFrame]
     combine: Callable[[pd.core.groupby.DataFrameGroupBy], pd.DataFrame]
-    final: Callable[[pd.DataFrame], float]
+    final: Callable[[pd.DataFrame], pd.Series]
     state_schema: str
 
 
@@ -48,8 +50,8 @@ def _range_combine(states: pd.core.groupby.DataFrameGroupBy) -> pd.DataFrame:
     return states.agg(lo=("lo", "min"), hi=("hi", "max"))
 
 
-def _range_final(states: pd.DataFrame) -> float:
-    return states["hi"].max() - states["lo"].min()
+def _range_final(merged: pd.DataFrame) -> pd.Series:
+    return merged["hi"] - merged["lo"]
 
 
 # Max minus min of the group's non-NULL values; NULL when it has none.
@@ -99,11 +101,32 @@ def group_values(df: DataFrame, key: str, value: str, reducer: GroupReducer, out
     key's row count ``_rows``."""
     key_type = df.schema[key].dataType.simpleString()
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [reducer.final(pdf)], "_rows": [int(pdf["_rows"].sum())]})
+    def finish(done: pd.DataFrame) -> pd.DataFrame:
+        merged = _merge([done], key, reducer).set_index(key)
+        return pd.DataFrame({out: reducer.final(merged), "_rows": merged["_rows"]}).reset_index()
+
+    def finish_sorted(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            # Sorted by key: the rows of the batch's last key are at its end and may
+            # continue in the next batch, so they are merged and carried over.
+            tail = (pdf[key] == pdf[key].iloc[-1]).to_numpy()
+            carry = _merge([pdf[tail]], key, reducer)
+            if not tail.all():
+                yield finish(pdf[~tail])
+        if carry is not None:
+            yield finish(carry)
 
     states = key_states(df, key, value, reducer)
-    return states.groupBy(key).applyInPandas(finish, f"{key} {key_type}, {out} DOUBLE, _rows BIGINT")
+    return (
+        states.repartition(key)
+        .sortWithinPartitions(key)
+        .mapInPandas(finish_sorted, f"{key} {key_type}, {out} DOUBLE, _rows BIGINT")
+    )
 
 
 def group_transform(df: DataFrame, key: str, value: str, reducer: GroupReducer, out: str = "group_value") -> DataFrame:

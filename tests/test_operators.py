@@ -118,12 +118,14 @@ def test_search_range_and_group_function(spark):
     assert got2 == want
 
 
-def test_group_states_merge_within_each_partition(spark):
-    # Three keys over 4 partitions, cut into Arrow batches of 7 rows: without the
-    # per-partition merge each key would send a state per batch.
+@pytest.mark.parametrize("keys", [3, 40])
+def test_group_states_merge_within_each_partition(spark, keys):
+    # Keys over 4 partitions, cut into Arrow batches of 7 rows: without the
+    # per-partition merge each key would send a state per batch, and sorted states
+    # of one key run across batch ends when they are finished.
     df = spark.range(0, 600, 1, 4).select(
         F.col("id").alias("row_id"),
-        F.when(F.col("id") == 5, F.lit(None)).otherwise(F.col("id") % 3).alias("k"),
+        F.when(F.col("id") == 5, F.lit(None)).otherwise(F.col("id") % keys).alias("k"),
         F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") * 7 % 101).cast("double")).alias("d"),
     )
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -132,7 +134,7 @@ def test_group_states_merge_within_each_partition(spark):
         got = {r.k: (r.group_value, r._rows) for r in group_values(df, "k", "d", VALUE_RANGE).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert len(states) <= 4 * 3
+    assert len(states) <= 4 * keys
     rows = [r for r in df.collect() if r.k is not None]
     want = {}
     for key in {r.k for r in rows}:
