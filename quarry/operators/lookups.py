@@ -201,8 +201,14 @@ def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str] | str, weight:
 
 def fill_with_mean(df: DataFrame, target: str, source_df: DataFrame, source: str) -> DataFrame:
     """Fill NULLs of ``target`` with the overall mean of ``source`` in ``source_df``."""
-    (mean,) = label_means(source_df, [source])
-    return df.withColumn(target, F.coalesce(F.col(target), F.lit(mean)))
+    return fill_with_means(df, {target: source}, source_df)
+
+
+def fill_with_means(df: DataFrame, targets: dict[str, str], source_df: DataFrame) -> DataFrame:
+    """Fill NULLs of each target column with the overall mean of its source column in
+    ``source_df``; all means come from one aggregate."""
+    means = label_means(source_df, list(targets.values()))
+    return df.withColumns({t: F.coalesce(F.col(t), F.lit(m)) for t, m in zip(targets, means)})
 
 
 def target_encode(

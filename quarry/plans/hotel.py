@@ -35,7 +35,7 @@ from quarry.operators.lookups import (
     attach,
     booking_counts,
     count_encode,
-    fill_with_mean,
+    fill_with_means,
     feature_stats,
     key_counts,
     label_rates,
@@ -230,9 +230,7 @@ def hotel_global_label_means(spark: SparkSession, folder: str) -> DataFrame:
 def hotel_filled_priors(spark: SparkSession, folder: str) -> DataFrame:
     """Leave-one-out priors with gaps filled by the overall rates."""
     df = load_train(spark, folder).select("row_id", "prop_id", *LABELS)
-    priors = leave_one_out_priors(df)
-    for prior, label in zip(PRIORS, LABELS):
-        priors = fill_with_mean(priors, prior, df, label)
+    priors = fill_with_means(leave_one_out_priors(df), dict(zip(PRIORS, LABELS)), df)
     return priors.select("row_id", *PRIORS)
 
 

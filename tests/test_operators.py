@@ -13,6 +13,8 @@ from quarry.operators.group_apply import VALUE_RANGE, group_transform, group_val
 from quarry.operators.lookups import (
     booking_counts,
     feature_stats,
+    fill_with_mean,
+    fill_with_means,
     leave_one_out_priors,
     with_search_range,
 )
@@ -154,6 +156,14 @@ def test_leave_one_out_and_stats(spark):
     assert stats == {"a": (2.0, 1.0), "b": (5.0, None)}
 
 
+def test_fill_with_means_uses_other_columns_means(spark):
+    rows = spark.createDataFrame([(1, None, 0.5), (2, 0.25, None)], "row_id bigint, p double, q double")
+    source = spark.createDataFrame([(1, 3), (0, None), (1, 5)], "a bigint, b bigint")
+    got = {r.row_id: (r.p, r.q) for r in fill_with_means(rows, {"p": "a", "q": "b"}, source).collect()}
+    assert got == {1: (2 / 3, 0.5), 2: (0.25, 4.0)}
+    assert fill_with_mean(rows, "p", source, "b").where("row_id = 1").first().p == 4.0
+
+
 def test_booking_counts_all_null_is_zero(spark):
     df = spark.createDataFrame([(1, 1, None), (1, 1, None), (2, 1, 1)], "prop_id bigint, srch_destination_id bigint, booking_bool bigint")
     got = {(r.prop_id, r.srch_destination_id): r.booking_count for r in booking_counts(df).collect()}
