@@ -20,37 +20,44 @@ def relevance(booking: str = "booking_bool", click: str = "click_bool") -> Colum
     return (b * 2 + c * (F.lit(1) - b)).cast("int")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _missing_sql(name: str, data_type: T.DataType) -> str:
+    q = _quoted(name)
+    return f"({q} IS NULL OR isnan({q}))" if isinstance(data_type, _FLOATING) else f"({q} IS NULL)"
+
+
 def is_missing(name: str, data_type: T.DataType) -> Column:
     """NULL, or NaN for floating-point columns."""
-    col = F.col(f"`{name}`")
-    if isinstance(data_type, _FLOATING):
-        return col.isNull() | F.isnan(col)
-    return col.isNull()
+    return F.expr(_missing_sql(name, data_type))
 
 
 def missing_cells(df: DataFrame, columns: Iterable[str] | None = None) -> Column:
-    """Number of missing cells of the row over ``columns`` (default: all columns)."""
+    """Number of missing cells of the row over ``columns`` (default: all columns).
+
+    Written as one SQL expression: the same Catalyst expression as chaining column
+    methods, built in one call instead of several per column.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     names = list(columns) if columns is not None else list(types)
     if not names:
         return F.lit(0)
-    total = None
-    for name in names:
-        flag = is_missing(name, types[name]).cast("int")
-        total = flag if total is None else total + flag
-    return total.cast("int")
+    terms = [f"CAST({_missing_sql(name, types[name])} AS INT)" for name in names]
+    return F.expr(f"CAST({' + '.join(terms)} AS INT)")
 
 
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turn NaN into NULL in floating-point columns so aggregates skip it."""
-    cols = []
+    exprs = []
     for f in df.schema.fields:
+        q = _quoted(f.name)
         if isinstance(f.dataType, _FLOATING):
-            c = F.col(f"`{f.name}`")
-            cols.append(F.when(~F.isnan(c), c).alias(f.name))
+            exprs.append(f"CASE WHEN NOT isnan({q}) THEN {q} END AS {q}")
         else:
-            cols.append(F.col(f"`{f.name}`"))
-    return df.select(*cols)
+            exprs.append(q)
+    return df.selectExpr(*exprs)
 
 
 def uniform(seed: int, *cols: Column | str) -> Column:
