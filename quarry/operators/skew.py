@@ -96,4 +96,6 @@ def join_lookup(
         cond = cond & (salted_rows["_salt"] == renamed["_lsalt"])
         rows = salted_rows
     out = rows.join(renamed, cond, "left")
-    return out.select(*[c for c in rows.columns if c != "_salt"], *extra)
+    # The join keeps the columns of ``rows`` and then the lookup's; dropping the join
+    # helpers leaves them in that order.
+    return out.drop(*[f"_lk_{k}" for k in keys], "_salt", "_lsalt")
