@@ -43,7 +43,13 @@ def test_only_the_group_function_runs_python(spark):
     folder = table_folder("sf0.01")
     rows = hotel.load_train(spark, folder)
     per_search = group_values(rows, "srch_id", "orig_destination_distance", VALUE_RANGE)
-    assert PYTHON_NODES.search(_plan(per_search))
+    plan = _plan(per_search)
+    assert PYTHON_NODES.search(plan)
+    # Batches of states, not one Python call per group: two batch maps around a
+    # shuffle and sort by key.
+    assert "FlatMapGroupsInPandas" not in plan
+    assert plan.count("MapInPandas") == 2
+    assert re.search(r"Sort \[srch_id#\d+L? ASC", plan)
     for job in (
         hotel.hotel_search_distance_range,
         hotel.hotel_leave_one_out_priors,
