@@ -41,6 +41,8 @@ from quarry.session import stable
 
 KEY = "prop_id"
 PAIR = ("prop_id", "srch_destination_id")
+# Distance spread of each row's search, fitted on and attached to training rows.
+RANGE = "max_distance_diff"
 
 
 def clean_train(
@@ -72,6 +74,9 @@ class PropertyModel:
     mean_booking: float | None
     pair_profile: DataFrame | None = None
     row_bound: int | None = None
+    # The cleaned training rows as written, with their search spread; set when the
+    # model is fitted on a sample it cleaned itself.
+    train_rows: DataFrame | None = None
 
 
 def fit(train_clean: DataFrame, row_bound: int | None = None) -> PropertyModel:
@@ -79,8 +84,10 @@ def fit(train_clean: DataFrame, row_bound: int | None = None) -> PropertyModel:
 
     The two lookups are written once: each feeds a join and the search for hot keys.
     ``row_bound`` is an upper bound on the training rows when the caller knows one.
+    Rows that already carry their search spread (``max_distance_diff``) are used as
+    they are; otherwise the spread is computed here.
     """
-    ranged = with_search_range(train_clean, row_bound=row_bound)
+    ranged = train_clean if RANGE in train_clean.columns else with_search_range(train_clean, row_bound=row_bound)
     profile = stable(property_profile(ranged, KEY, STAT_FEATURES, keep_sums=True), "profile")
     mean_click, mean_booking = label_means(train_clean, LABELS)
     # Booking counts of every (property, destination) pair of the training rows,
@@ -129,7 +136,7 @@ def transform_train(model: PropertyModel, train_clean: DataFrame) -> DataFrame:
     its (property, destination) pair: one join to the pair-level lookup brings both
     the property profile and the booking count.
     """
-    rows = with_search_range(train_clean, row_bound=model.row_bound)
+    rows = train_clean if RANGE in train_clean.columns else with_search_range(train_clean, row_bound=model.row_bound)
     if model.pair_profile is None:
         joined = _enrich(rows, model)
     else:
@@ -143,7 +150,7 @@ def transform_train(model: PropertyModel, train_clean: DataFrame) -> DataFrame:
         for label, name, mean in zip(LABELS, PRIORS, (model.mean_click, model.mean_booking))
     ]
     return joined.select(
-        *train_clean.columns,
+        *[c for c in train_clean.columns if c != RANGE],
         "mean_train_position",
         *priors,
         (F.col("n_rows") - F.lit(1)).cast("bigint").alias("previous_searches"),
@@ -159,9 +166,18 @@ def _sampler(df: DataFrame | BootstrapSampler, key: str) -> BootstrapSampler:
 
 
 def fit_sample(sample: DataFrame, size: int) -> tuple[PropertyModel, DataFrame]:
-    """Clean a drawn training sample of ``size`` rows (materialised once) and fit."""
-    cleaned = stable(clean_train(sample, id_col="draw_id", row_bound=size), "train-clean")
-    return fit(cleaned, row_bound=size), cleaned
+    """Clean a drawn training sample of ``size`` rows and fit; returns the model and
+    the cleaned rows.
+
+    The cleaned rows are written once together with each row's search spread, so the
+    spread (a shuffle by search) is computed once for fitting and for the training
+    output (``model.train_rows``).
+    """
+    cleaned = clean_train(sample, id_col="draw_id", row_bound=size)
+    written = stable(with_search_range(cleaned, out=RANGE, row_bound=size), "train-clean")
+    model = fit(written, row_bound=size)
+    model.train_rows = written
+    return model, written.drop(RANGE)
 
 
 def fit_on_sample(
@@ -175,8 +191,8 @@ def fit_on_sample(
 
 def train_features(train: DataFrame | BootstrapSampler, n: int | None = None, seed: int = 0, key: str = "row_id") -> DataFrame:
     """Sampled, cleaned and enriched training rows: 42 added columns."""
-    model, cleaned = fit_on_sample(train, n, seed, key)
-    return transform_train(model, cleaned)
+    model, _ = fit_on_sample(train, n, seed, key)
+    return transform_train(model, model.train_rows)
 
 
 def holdout_features(
