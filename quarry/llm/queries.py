@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import mixing, near_texts, packing
+from quarry.llm import fingerprints, languages, mixing, near_texts, packing, quality, toxicity
+from quarry.llm.common import fold
 from quarry.sources.files import read_table
 
 
@@ -26,3 +28,35 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.tokenised_pieces(read_table(spark, folder, "documents"), tokenizer)).drop("place")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnowing fingerprints of all documents, with their likeness to edited texts."""
+    return fingerprints.fingerprints(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those outside the held-out fold."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 3) == 1
+    found = languages.identify(docs.select("doc_id", "text"), languages.learn(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "found.*")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
+    model = quality.learn(docs.join(labels, "doc_id"), "quality")
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from labels outside the held-out fold."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 3) == 1
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.learn(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

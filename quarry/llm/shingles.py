@@ -9,8 +9,8 @@ import numpy as np
 
 #: Bytes of text that are hashed together.
 CHUNK_BYTES = 1 << 20
-_ODD = 0x9E3779B97F4A7C15
-_INVERSE = pow(_ODD, -1, 1 << 64)
+ODD = 0x9E3779B97F4A7C15
+ODD_INVERSE = pow(ODD, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -22,11 +22,12 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts as UTF-8 with A-Z in lower case, some at a time, with the first one's place."""
+def chunks(texts: Sequence[str | None], lower: bool = True) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts as UTF-8, some at a time, with the first one's place. ``lower`` changes A-Z."""
     part, size, first = [], 0, 0
     for i, text in enumerate(texts):
-        part.append((text or "").encode("utf-8", "replace").lower())
+        data = (text or "").encode("utf-8", "replace")
+        part.append(data.lower() if lower else data)
         size += len(part[-1])
         if size >= CHUNK_BYTES:
             yield first, part
@@ -53,8 +54,8 @@ def word_hashes(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     # The hash of a word is a polynomial in its bytes: a difference of running sums, moved
     # back by the power that belongs to its start.
-    sums = np.concatenate(([np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers(_ODD, len(data))[:-1])))
-    back = powers(_INVERSE, len(data))[starts]
+    sums = np.concatenate(([np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers(ODD, len(data))[:-1])))
+    back = powers(ODD_INVERSE, len(data))[starts]
     hashes = mixed((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
     borders = np.cumsum([len(t) + 1 for t in part])
     return hashes, np.diff(np.searchsorted(starts, borders), prepend=0)
