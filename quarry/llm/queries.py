@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import fingerprints, languages, mixing, near_texts, packing, quality, toxicity
+from quarry.llm import (
+    fingerprints,
+    languages,
+    license_scan,
+    mixing,
+    near_texts,
+    packing,
+    quality,
+    toxicity,
+    url_filter,
+)
 from quarry.llm.common import fold
 from quarry.sources.files import read_table
 
@@ -60,3 +70,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
     scored = toxicity.score(docs, toxicity.learn(docs.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents")).drop("notices")
+
+
+def allowed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's address is allowed or blocked."""
+    return url_filter.filter_urls(read_table(spark, folder, "pages"))
