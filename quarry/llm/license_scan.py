@@ -68,23 +68,25 @@ def scan_licenses(
     """
     spark = docs.sparkSession
     wanted = sorted({w for t in [*phrases, *(t for _, t in templates)] for w in t.split()})
-    words = F.array_remove(F.split(F.coalesce(F.col(text).cast("string"), F.lit("")), GAP), "")
-    # Only words of ASCII letters can be those of a template.
+    # The Kelvin sign is the one other character whose lower case is an ASCII letter.
+    body = F.lower(F.replace(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit("\u212a"), F.lit("\u212b")))
+    read = docs.select(F.col(doc_id).alias("doc_id"), F.split(body, GAP).alias("words"))
+
+    # One count per word of the templates, over the whole corpus.
+    counts = {r.word: r.n for r in read.select(F.explode("words").alias("word")).where(F.col("word").isin(wanted))
+              .groupBy("word").agg(F.count("*").alias("n")).collect()}
+    rows = prefix_index(templates, counts, contained)
+    index = spark.createDataFrame(rows, "key string, label string, length int, size int, need int, rest array<string>")
+    # A text without any of these words can hold neither a phrase nor enough of a template.
+    rarest = {min(p.split(), key=lambda w: (counts.get(w, 0), w)) for p in phrases} | {r[0] for r in rows}
     hits = F.filter(
-        F.transform("words", lambda w, i: F.when(
-            (F.length(w) <= max(map(len, wanted))) & (F.octet_length(w) == F.length(w)) & F.lower(w).isin(wanted),
-            F.struct(F.lower(w).alias("word"), i.alias("at")))),
+        F.transform("words", lambda w, i: F.when(w.isin(wanted), F.struct(w.alias("word"), i.alias("at")))),
         lambda h: h.isNotNull())
     scanned = stable(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), words.alias("words"))
-        .select("row", "doc_id", F.size("words").cast("long").alias("n_words"), hits.alias("hits")), "license-words")
-
-    # One count per word of the templates.
-    counts = {r.word: r.n for r in scanned.select(F.explode("hits.word").alias("word")).groupBy("word").agg(
-        F.count("*").alias("n")).collect()}
-    index = spark.createDataFrame(
-        prefix_index(templates, counts, contained),
-        "key string, label string, length int, size int, need int, rest array<string>")
+        read.select("doc_id", F.array_remove("words", "").alias("words")).select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"),
+            F.when(F.arrays_overlap("words", F.array(*map(F.lit, sorted(rarest)))), hits)
+            .otherwise(F.array().cast("array<struct<word: string, at: int>>")).alias("hits")), "license-words")
 
     near = scanned.where(F.size("hits") > 0).select("row", "hits", F.explode("hits").alias("hit")).join(
         F.broadcast(index), F.col("hit.word") == F.col("key"))
