@@ -111,7 +111,7 @@ def mixtures(likely: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text") -> DataFrame:
-    """Add ``found``: a struct of ``lang_pred``, the main language, ``score``, its share of
+    """Set column ``found``: a struct of ``lang_pred``, the main language, ``score``, its share of
     the words, and ``languages``, all that the text mixes, by share.
 
     A text that is null or has no letter is ``und`` with score 0, as are all texts if no
@@ -134,4 +134,4 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "
                 sets[i] = [names[k] for k in order if row[k] > 0]
         return pd.DataFrame({"lang_pred": langs, "score": scores, "languages": sets})
 
-    return docs.select("*", found(F.col(text).cast("string")).alias("found"))
+    return docs.withColumn("found", found(F.col(text).cast("string")))

@@ -159,3 +159,20 @@ def near_texts(
     component = F.when(F.col("n_shingles") > 0, F.coalesce("top", "doc_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def one_of_each(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that :func:`near_texts` keeps, one for each id.
+
+    Rows without an id stay. Only the ids to be dropped are matched with the documents,
+    and only rows with repeated ids are compared with each other.
+    """
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(doc_id)).distinct()
+    repeated = stable(
+        groups.where("kept and doc_id is not null").groupBy(F.col("doc_id").alias(doc_id)).count().where("count > 1")
+        .select(doc_id), "repeated")
+    rest = docs.join(dropped, doc_id, "left_anti")
+    if repeated.isEmpty():
+        return rest.select(docs.columns)
+    once = rest.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id])
+    return rest.join(repeated, doc_id, "left_anti").unionByName(once).select(docs.columns)

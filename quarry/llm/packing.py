@@ -16,6 +16,7 @@ from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +84,16 @@ def text_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
     return encode
 
 
+def reading_order(docs: DataFrame) -> Column | None:
+    """A number that rises with the rows of a table as its files hold them, if it was read from files."""
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return None
+    file = F.coalesce(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long"), F.lit(0))
+    return F.shiftleft(file, 40) + F.col("_metadata.row_index")
+
+
 def tokenised_pieces(
     docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_LENGTH, doc_id: str = "doc_id",
     text: str = "text", place: Column | None = None,

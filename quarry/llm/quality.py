@@ -99,7 +99,7 @@ def learn(labelled: DataFrame, label: str, text: str = "text", key: str = "doc_i
 
 
 def score(docs: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
-    """Add ``score``, the chance of label 1 between 0 and 1; a null text counts as empty."""
+    """Set column ``score``, the chance of label 1 between 0 and 1; a null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -111,4 +111,4 @@ def score(docs: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
             out.append(1 / (1 + np.exp(-np.clip(sums + table[-1], -30, 30))))
         return pd.Series(np.concatenate(out) if out else np.zeros(0))
 
-    return docs.select("*", chance(F.col(text).cast("string")).alias("score"))
+    return docs.withColumn("score", chance(F.col(text).cast("string")))

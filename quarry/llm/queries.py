@@ -13,6 +13,7 @@ from quarry.llm import (
     license_scan,
     mixing,
     near_texts,
+    near_vectors,
     packing,
     quality,
     toxicity,
@@ -80,3 +81,8 @@ def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def allowed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each web page's address is allowed or blocked."""
     return url_filter.filter_urls(read_table(spark, folder, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))

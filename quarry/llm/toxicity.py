@@ -259,7 +259,7 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``score``, the chance between 0 and 1 that the text is toxic; null counts as empty."""
+    """Set column ``score``, the chance between 0 and 1 that the text is toxic; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -268,4 +268,4 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         odds = text_features(texts.tolist(), weights, constant) @ whole[:-1] + whole[-1]
         return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
-    return docs.select("*", chance(F.col(text).cast("string")).alias("score"))
+    return docs.withColumn("score", chance(F.col(text).cast("string")))
