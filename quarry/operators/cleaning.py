@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.columns import missing_cells, relevance
 from quarry.operators.numbering import number_rows
-from quarry.operators.selection import COLLECT_LIMIT, approx_quantiles, exact_quantiles, order_statistics
+from quarry.operators.selection import COLLECT_LIMIT, approx_quantiles, exact_quantiles, integer_order_statistic, order_statistics
 from quarry.session import stable
 
 # Columns whose extreme values are blanked: price and the eight competitor price
@@ -164,11 +164,11 @@ def keep_most_complete(
             tied = df.where(F.col(count_col) == F.lit(value)).select(tiebreak)
             if n > collect_limit:
                 tied = stable(tied, "tied-keys")
-            last = order_statistics(tied, tiebreak, [tied_needed - 1], count=n, collect_limit=collect_limit)[
-                tied_needed - 1
-            ]
+            rank = tied_needed - 1
             if isinstance(df.schema[tiebreak].dataType, T.IntegralType):
-                last = int(last)
+                last = integer_order_statistic(tied, tiebreak, rank, count=n, collect_limit=collect_limit)
+            else:
+                last = order_statistics(tied, tiebreak, [rank], count=n, collect_limit=collect_limit)[rank]
             return df.where(
                 (F.col(count_col) < F.lit(value))
                 | ((F.col(count_col) == F.lit(value)) & (F.col(tiebreak) <= F.lit(last)))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -97,11 +96,23 @@ def order_statistics(
     return found
 
 
-@dataclass(frozen=True)
-class Quartiles:
-    column: str
-    q1: float | None
-    q3: float | None
+def integer_order_statistic(df: DataFrame, column: str, rank: int, *, count: int, collect_limit: int = COLLECT_LIMIT) -> int:
+    """The integer at zero-based ``rank`` among the non-NULL values of ``column``, ascending.
+
+    A DOUBLE can't hold every BIGINT, so the upper 32 bits are selected first and then,
+    among the rows that share them, the lower 32 bits; both are exact.
+    """
+    value = F.col(f"`{column}`").cast("long")
+    halves = df.where(value.isNotNull()).select(
+        F.shiftright(value, 32).alias("high"), value.bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"))
+    high, top = halves.agg(F.min("high"), F.max("high")).first()
+    below = 0
+    if high != top:
+        high = int(order_statistics(halves, "high", [rank], count=count, collect_limit=collect_limit)[rank])
+        below = halves.where(F.col("high") < high).count()
+        halves, count = halves.where(F.col("high") == high), None
+    low = order_statistics(halves, "low", [rank - below], count=count, collect_limit=collect_limit)[rank - below]
+    return (high << 32) + int(low)
 
 
 def _interpolate(lower: float, higher: float, position: float) -> float:

@@ -241,3 +241,15 @@ def test_numbering_cells_stay_few_with_repeated_leading_values(spark):
     finally:
         numbering._number_cells = original
     assert cells[0] <= 4 * 32
+
+
+@pytest.mark.parametrize("ids", [
+    [2**60 + i for i in range(100)],
+    [-(2**60) - 3 * i for i in range(100)],
+    [i * 2**k for k in (0, 31, 33, 55) for i in range(-12, 13) if i or not k],
+])
+@pytest.mark.parametrize("collect_limit", [5, 1_000])
+def test_keep_most_complete_with_large_ids(spark, ids, collect_limit):
+    df = spark.createDataFrame([(i, 2) for i in ids], "row_id long, missing_count int")
+    kept = [r.row_id for r in keep_most_complete(df, 0.75, collect_limit=collect_limit).collect()]
+    assert sorted(kept) == sorted(ids)[: len(ids) * 3 // 4]
