@@ -73,8 +73,13 @@ def stable(df: DataFrame, name: str = "stage", partition_by: list[str] | None =
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint (or warehouse) folder."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return shared_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` under the shared checkpoint (or warehouse) folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{name}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

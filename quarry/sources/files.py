@@ -29,31 +29,39 @@ def read_csv(
     pattern: str | Sequence[str],
     schema: StructType,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+    null_marker: str = "",
 ) -> DataFrame:
     """Read every file matching a glob as headed CSV with a declared schema.
 
-    The schema is applied as given (no inference pass over the data); an empty field is
-    NULL; a malformed line fails the job rather than turning silently into NULLs.
+    The schema is applied as given (no inference pass over the data); a field that is
+    empty, or else holds ``null_marker``, is NULL; a malformed line fails the job rather than turning silently into NULLs.
     """
     paths = [pattern] if isinstance(pattern, str) else list(pattern)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("nullValue", null_marker)
         .option("timestampFormat", timestamp_format)
         .option("timestampNTZFormat", timestamp_format)
         .csv(paths)
     )
 
 
-def write_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> None:
+def write_csv(
+    df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss", null_marker: str = ""
+) -> None:
     """Write ``df`` as headed CSV files under ``path``, replacing earlier output there.
 
+    Texts keep their outer spaces. A ``null_marker`` keeps NULL apart from an empty text.
     Each task writes one file with its own header line; no index column is added.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("nullValue", null_marker)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", timestamp_format)
         .option("timestampNTZFormat", timestamp_format)
         .csv(path)

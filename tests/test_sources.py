@@ -76,3 +76,12 @@ def test_sql_over_view(spark):
     out = sql_over_view(df, "things", "SELECT k, SUM(v) AS s FROM things GROUP BY k")
     assert sorted(map(tuple, out.collect())) == [(1, 5.0), (2, None)]
     assert out.where(F.col("k") == 1).count() == 1
+
+
+def test_csv_keeps_outer_spaces_and_empty_texts(spark, tmp_path):
+    rows = [(1, " Y"), (2, "Y "), (3, "Y"), (4, ""), (5, None), (6, ' a "b", c ')]
+    df = spark.createDataFrame(rows, "n int, flag string")
+    for _ in range(2):  # the second export replaces the first
+        write_csv(df, str(tmp_path / "out"), null_marker="\\N")
+    back = read_csv(spark, str(tmp_path / "out" / "*.csv"), df.schema, null_marker="\\N")
+    assert sorted(tuple(r) for r in back.collect()) == rows
