@@ -130,11 +130,12 @@ def fit_linear(
 
     ``weight`` is that of each row within its label; both labels count the same in all.
     """
-    x, sign = np.column_stack((x, np.ones(len(x)))), 2.0 * y - 1
+    x, sign = np.column_stack((x, np.ones(len(x), x.dtype))), (2 * y - 1).astype(x.dtype)
     weight = np.ones(len(y)) if weight is None else weight
     share = weight * np.where(y == 1, 0.5 / max(1e-9, weight @ y), 0.5 / max(1e-9, weight @ (1 - y)))
-    rate = 1 / (2 * np.linalg.norm(x * np.sqrt(share)[:, None], 2) ** 2 + ridge)
-    now = ahead = np.zeros(x.shape[1])
+    share = share.astype(x.dtype)
+    rate = 1 / (2 * np.linalg.eigvalsh((x.T * share) @ x)[-1] + ridge)
+    now = ahead = np.zeros(x.shape[1], x.dtype)
     for k in range(steps):
         margin = sign * (x @ ahead)
         slope = -2 * np.maximum(0, 1 - margin) if hinge else -1 / (1 + np.exp(np.clip(margin, -30, 30)))
@@ -176,13 +177,12 @@ def train_words(counts: pd.DataFrame, toxic_texts: int, clean_texts: int) -> tup
     whiten = axes[:, good] / np.sqrt(size[good])
 
     def described(some: Sequence[str]) -> np.ndarray:
-        parts = [vectors(some[i : i + 500], columns)[0] @ marks.T for i in range(0, len(some), 500)]
-        return np.concatenate(parts) @ whiten
+        parts = [vectors(some[i : i + 50], columns)[0] @ marks.T for i in range(0, len(some), 50)]
+        return (np.concatenate(parts) @ whiten).astype(np.float32)
 
     insult_rows = described([*positive, *with_inserts(positive)])
     # An insult weighs as much as the texts it stands in, its altered forms less.
     insult_weight = np.concatenate((toxic[order], 0.1 * toxic[order], 0.1 * toxic[order]))
-    all_others, _ = symbols([" ".join(others)])
     wrong = list(dict.fromkeys([*common[: NEGATIVES // 2], *others[:: max(1, 2 * len(others) // NEGATIVES)]]))
     rows = described(wrong)
     weights, constant = nothing
@@ -193,7 +193,9 @@ def train_words(counts: pd.DataFrame, toxic_texts: int, clean_texts: int) -> tup
         weights = np.zeros(1 << 18, np.float32)
         weights[columns] = (whiten @ fitted[:-1]) @ marks
         constant = float(fitted[-1])
-        scores = word_scores(all_others, weights, constant)
+        scores = np.concatenate([
+            word_scores(symbols([" ".join(others[i : i + 20_000])])[0], weights, constant)
+            for i in range(0, len(others), 20_000)])
         more = [w for w in others[np.argsort(-scores, kind="stable")[:1_000]] if w not in set(wrong)]
         if not more:
             break
