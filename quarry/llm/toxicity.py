@@ -33,6 +33,7 @@ LANDMARKS = 400
 NEGATIVES, ROUNDS = 8_000, 5
 DECAY, SPAN = 0.4, 4
 RIDGE = 1e-5
+NEWTON_STEPS = 30
 #: Trained words have scores near 1 and -1; one above this counts as an insult.
 INSULT = 0.6
 #: Distances between the first and second, and second and third letter.
@@ -109,38 +110,77 @@ def norms(sizes: np.ndarray) -> np.ndarray:
     return np.sqrt(1e-9 + sum(np.maximum(0, sizes + 1 - a - b) * DECAY ** (2 * (a + b - 2)) for a, b in GAPS))
 
 
-def vectors(words: Sequence[str], columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """One row per word over the subsequences in ``columns``, or else over those that occur."""
+def word_parts(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The subsequences of some words, in the words' order: word, number, and weight in its unit vector."""
     found, _ = symbols([" ".join(words)])
     starts = np.flatnonzero(found == 0)
     of = np.cumsum(found == 0) - 1
     parts = [(of[at], numbers, np.full(len(at), weight)) for at, numbers, weight in subsequences(found)]
     rows, numbers, values = (np.concatenate(x) for x in zip(*parts))
-    columns = np.unique(numbers) if columns is None else columns
-    place = np.minimum(np.searchsorted(columns, numbers), len(columns) - 1)
-    known = columns[place] == numbers
-    out = np.bincount(rows[known] * len(columns) + place[known], values[known], len(starts) * len(columns))
-    return out.reshape(len(starts), -1) / norms(np.diff(np.append(starts, len(found))))[:, None], columns
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    return rows, numbers[order], values[order] / norms(np.diff(np.append(starts, len(found))))[rows]
+
+
+def vectors(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """One row per word over the subsequences that occur, and their numbers."""
+    rows, numbers, values = word_parts(words)
+    columns, place = np.unique(numbers, return_inverse=True)
+    return np.bincount(rows * len(columns) + place, values, len(words) * len(columns)).reshape(len(words), -1), columns
+
+
+def projected(words: Sequence[str], columns: np.ndarray, onto: np.ndarray) -> np.ndarray:
+    """The words' vectors times ``onto``, which has a row for each subsequence in ``columns``."""
+    out = np.zeros((len(words), onto.shape[1]), np.float32)
+    for first in range(0, len(words), 500):
+        rows, numbers, values = word_parts(words[first : first + 500])
+        place = np.minimum(np.searchsorted(columns, numbers), len(columns) - 1)
+        known = np.flatnonzero(columns[place] == numbers)
+        if len(known):
+            some, starts = np.unique(rows[known], return_index=True)
+            parts = onto[place[known]] * values[known, None].astype(np.float32)
+            out[first + some] = np.add.reduceat(parts, starts, axis=0)
+    return out
 
 
 def fit_linear(
-    x: np.ndarray, y: np.ndarray, hinge: bool, ridge: float, steps: int, weight: np.ndarray | None = None
+    x: np.ndarray, y: np.ndarray, hinge: bool, ridge: float, weight: np.ndarray | None = None
 ) -> np.ndarray:
-    """Weights and a constant for labels 0 and 1, by accelerated gradient descent.
+    """Weights and a constant for labels 0 and 1, by Newton's method.
 
-    ``weight`` is that of each row within its label; both labels count the same in all.
+    The loss is the squared hinge, or else the logistic one. ``weight`` is that of each row
+    within its label; both labels count the same in all.
     """
     x, sign = np.column_stack((x, np.ones(len(x), x.dtype))), (2 * y - 1).astype(x.dtype)
     weight = np.ones(len(y)) if weight is None else weight
     share = weight * np.where(y == 1, 0.5 / max(1e-9, weight @ y), 0.5 / max(1e-9, weight @ (1 - y)))
     share = share.astype(x.dtype)
-    rate = 1 / (2 * np.linalg.eigvalsh((x.T * share) @ x)[-1] + ridge)
-    now = ahead = np.zeros(x.shape[1], x.dtype)
-    for k in range(steps):
-        margin = sign * (x @ ahead)
-        slope = -2 * np.maximum(0, 1 - margin) if hinge else -1 / (1 + np.exp(np.clip(margin, -30, 30)))
-        after = ahead - rate * (x.T @ (share * sign * slope) + ridge * np.append(ahead[:-1], 0))
-        now, ahead = after, after + k / (k + 3) * (after - now)
+    held = np.append(np.full(x.shape[1] - 1, ridge), 1e-9)
+
+    def loss(fitted: np.ndarray, margin: np.ndarray) -> float:
+        each = np.maximum(0, 1 - margin) ** 2 if hinge else np.logaddexp(0, -margin)
+        return float(share @ each + held @ fitted**2 / 2)
+
+    now, margin = np.zeros(x.shape[1]), np.zeros(len(x), x.dtype)
+    for _ in range(NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(np.clip(margin, -30, 30)))
+        slope, bend = (-2 * np.maximum(0, 1 - margin), 2 * (margin < 1)) if hinge else (-chance, chance * (1 - chance))
+        used = np.flatnonzero(bend)
+        bent = x[used].T @ (x[used] * (share * bend)[used, None].astype(x.dtype))
+        step = np.linalg.solve(bent + np.diag(held), x.T @ (share * sign * slope) + held * now)
+        before, size = loss(now, margin), 1.0
+        while size > 1e-4:
+            after = now - size * step
+            margin_after = sign * (x @ after.astype(x.dtype))
+            if loss(after, margin_after) < before:
+                break
+            size /= 2
+        else:
+            break
+        gain = before - loss(after, margin_after)
+        now, margin = after, margin_after
+        if gain < 1e-7 * before:
+            break
     return now
 
 
@@ -174,33 +214,29 @@ def train_words(counts: pd.DataFrame, toxic_texts: int, clean_texts: int) -> tup
     marks, columns = vectors([*positive[:half], *common[:half]])
     size, axes = np.linalg.eigh(marks @ marks.T)
     good = size > 1e-6 * size.max()
-    whiten = axes[:, good] / np.sqrt(size[good])
-
-    def described(some: Sequence[str]) -> np.ndarray:
-        parts = [vectors(some[i : i + 50], columns)[0] @ marks.T for i in range(0, len(some), 50)]
-        return (np.concatenate(parts) @ whiten).astype(np.float32)
-
-    insult_rows = described([*positive, *with_inserts(positive)])
+    onto = (marks.T @ (axes[:, good] / np.sqrt(size[good]))).astype(np.float32)
+    insult_rows = projected([*positive, *with_inserts(positive)], columns, onto)
     # An insult weighs as much as the texts it stands in, its altered forms less.
     insult_weight = np.concatenate((toxic[order], 0.1 * toxic[order], 0.1 * toxic[order]))
     wrong = list(dict.fromkeys([*common[: NEGATIVES // 2], *others[:: max(1, 2 * len(others) // NEGATIVES)]]))
-    rows = described(wrong)
+    rows = projected(wrong, columns, onto)
     weights, constant = nothing
     for _ in range(ROUNDS):
         y = np.repeat([1.0, 0.0], [len(insult_rows), len(rows)])
         weight = np.concatenate((insult_weight, np.ones(len(rows))))
-        fitted = fit_linear(np.concatenate((insult_rows, rows)), y, hinge=True, ridge=RIDGE, steps=600, weight=weight)
+        fitted = fit_linear(np.concatenate((insult_rows, rows)), y, hinge=True, ridge=RIDGE, weight=weight)
         weights = np.zeros(1 << 18, np.float32)
-        weights[columns] = (whiten @ fitted[:-1]) @ marks
+        weights[columns] = onto @ fitted[:-1]
         constant = float(fitted[-1])
         scores = np.concatenate([
             word_scores(symbols([" ".join(others[i : i + 20_000])])[0], weights, constant)
             for i in range(0, len(others), 20_000)])
-        more = [w for w in others[np.argsort(-scores, kind="stable")[:1_000]] if w not in set(wrong)]
+        known = set(wrong)
+        more = [w for w in others[np.argsort(-scores, kind="stable")[:1_000]] if w not in known]
         if not more:
             break
         wrong += more
-        rows = np.concatenate((rows, described(more)))
+        rows = np.concatenate((rows, projected(more, columns, onto)))
     return weights, constant
 
 
@@ -257,7 +293,7 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
     if rows["label"].nunique() < 2 or not weights.any():
         return Model(weights, constant, np.array([0, 0, 0, 0, -5.0]))
     return Model(weights, constant, fit_linear(
-        np.array(rows["x"].tolist()), rows["label"].to_numpy(float), hinge=False, ridge=1e-4, steps=3_000))
+        np.array(rows["x"].tolist()), rows["label"].to_numpy(float), hinge=False, ridge=1e-4))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
