@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +43,14 @@ def features(part: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate((of, of, of_word, of_word[repeats])))
 
 
-def train(rows: pd.DataFrame, seed: int = 3) -> np.ndarray:
-    """Learn from documents' features ``ids``, their shares ``weights`` and the ``label``.
+def rows_of(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    """Every row of a column of lists, as a view of the column's memory."""
+    return [row for chunk in lists.chunks if len(chunk)
+            for row in np.split(chunk.values.to_numpy(), chunk.offsets.to_numpy()[1:-1])]
+
+
+def train(ids: list[np.ndarray], weights: list[np.ndarray], labels: list[int], seed: int = 3) -> np.ndarray:
+    """Learn from documents' features ``ids``, their shares ``weights`` and their labels.
 
     Returns one number per feature and, last, the constant: their average over a text plus
     the constant is the log odds of label 1.
@@ -51,8 +58,6 @@ def train(rows: pd.DataFrame, seed: int = 3) -> np.ndarray:
     chance = np.random.default_rng(seed)
     vectors = chance.uniform(-1 / SIZE, 1 / SIZE, (1 << BITS, SIZE)).astype(np.float32)
     out, constant = np.zeros((SIZE, 2), np.float32), np.zeros(2, np.float32)
-    ids, weights = ([np.asarray(x) for x in rows[name]] for name in ("ids", "weights"))
-    labels = rows["label"].tolist()
     steps, done = EPOCHS * len(ids), 0
     for _ in range(EPOCHS):
         for i in chance.permutation(len(ids)):
@@ -91,11 +96,11 @@ def learn(labelled: DataFrame, label: str, text: str = "text", key: str = "doc_i
                                         "weights": [(counts / counts.sum()).astype(np.float32)]})
 
     sample = labelled_sample(read, "label", TRAIN_PER_LABEL)
-    rows = sample.mapInPandas(count, "ids array<int>, label int, weights array<float>").toPandas()
-    labels = set(rows["label"])
-    if len(labels) < 2:
-        return np.append(np.zeros(1 << BITS), 5.0 * (labels == {1}) - 5.0 * (labels == {0}))
-    return train(rows)
+    rows = sample.mapInPandas(count, "ids array<int>, label int, weights array<float>").toArrow()
+    labels = rows["label"].to_pylist()
+    if len(set(labels)) < 2:
+        return np.append(np.zeros(1 << BITS), 5.0 * (set(labels) == {1}) - 5.0 * (set(labels) == {0}))
+    return train(rows_of(rows["ids"]), rows_of(rows["weights"]), labels)
 
 
 def score(docs: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
