@@ -32,14 +32,14 @@ TRAIN_PER_LABEL = 6_000
 LANDMARKS = 400
 NEGATIVES, ROUNDS = 8_000, 5
 DECAY, SPAN = 0.4, 4
-RIDGE = 1e-5
+RIDGE, TEXT_RIDGE = 1e-5, 1e-3
 NEWTON_STEPS = 30
 #: Trained words have scores near 1 and -1; one above this counts as an insult.
 INSULT = 0.6
 #: Distances between the first and second, and second and third letter.
 GAPS = [(a, b) for a in range(1, SPAN) for b in range(1, SPAN - a + 1)]
 #: How sure it must be that a word is more frequent in toxic texts (twice the log likelihood ratio).
-SURE = 25.0
+SURE = 16.0
 CHUNK = 1 << 19
 
 
@@ -267,33 +267,37 @@ def text_features(texts: Sequence[str | None], weights: np.ndarray, constant: fl
 def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id") -> Model:
     """Learn from texts labelled 1 (toxic) or 0, up to about ``TRAIN_PER_LABEL`` of each.
 
-    The words are learned from half of the texts and the model of whole texts from the
-    others. Without texts of both labels every text gets a score near 0.
+    The model of whole texts is fitted to a quarter of the texts, with the scores of a word
+    machine that learned from the others; the final word machine learns from all.
+    Without texts of both labels every text gets a score near 0.
     """
     read = labelled.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"),
                            F.col(label).cast("int").alias("label"))
     sample = labelled_sample(read, "label", TRAIN_PER_LABEL).withColumn(
-        "half", F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)))
+        "part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4)))
     # A word is what white space parts, without all that isn't a letter.
     words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}]+", ""))
-    toxic, clean = (F.count(F.when(F.col("label") == k, 1)) for k in (1, 0))
-    first = sample.where("half = 0")
-    sizes = first.agg(toxic.alias("toxic"), clean.alias("clean")).first()
+    kinds = {"toxic": F.col("label") == 1, "clean": F.col("label") == 0}
+    others = {f"{name}_others": which & (F.col("part") > 0) for name, which in kinds.items()}
+    numbers = [F.count_if(which).alias(name) for name, which in (kinds | others).items()]
+    sizes = sample.agg(*numbers).first()
     counts = (
-        first.select("label", F.explode(F.array_distinct(words)).alias("word")).where("word <> ''")
-        .groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean")).orderBy("word").toPandas()
+        sample.select("label", "part", F.explode(F.array_distinct(words)).alias("word")).where("word <> ''")
+        .groupBy("word").agg(*numbers).orderBy("word").toPandas()
     )
-    weights, constant = train_words(counts, max(1, sizes.toxic), max(1, sizes.clean))
+    some = counts[["word", "toxic_others", "clean_others"]].set_axis(["word", "toxic", "clean"], axis=1)
+    some = some[some["toxic"] + some["clean"] > 0]
+    first = train_words(some, max(1, sizes.toxic_others), max(1, sizes.clean_others))
 
     @F.pandas_udf("array<double>")
     def described(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(text_features(texts.tolist(), weights, constant)))
+        return pd.Series(list(text_features(texts.tolist(), *first)))
 
-    rows = sample.where("half = 1").select("label", described("text").alias("x")).toPandas()
-    if rows["label"].nunique() < 2 or not weights.any():
-        return Model(weights, constant, np.array([0, 0, 0, 0, -5.0]))
-    return Model(weights, constant, fit_linear(
-        np.array(rows["x"].tolist()), rows["label"].to_numpy(float), hinge=False, ridge=1e-4))
+    rows = sample.where("part = 0").select("label", described("text").alias("x")).toPandas()
+    if rows["label"].nunique() < 2 or not first[0].any():
+        return Model(*first, np.array([0, 0, 0, 0, -5.0]))
+    whole = fit_linear(np.array(rows["x"].tolist()), rows["label"].to_numpy(float), hinge=False, ridge=TEXT_RIDGE)
+    return Model(*train_words(counts[["word", "toxic", "clean"]], sizes.toxic, sizes.clean), whole)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
