@@ -63,11 +63,10 @@ def outlier_fences(
     columns: Sequence[str] = OUTLIER_COLUMNS,
     k: float = 3.0,
     exact: bool = True,
-    row_bound: int | None = None,
 ) -> list[Fence]:
     """Quartiles and the fences ``q1 - k*IQR`` and ``q3 + k*IQR`` of each column."""
     if exact:
-        qs = exact_quantiles(df, columns, [0.25, 0.75], row_bound=row_bound)
+        qs = exact_quantiles(df, columns, [0.25, 0.75])
     else:
         qs = approx_quantiles(df, columns, [0.25, 0.75])
     fences = []
@@ -92,10 +91,9 @@ def null_outliers(
     k: float = 3.0,
     exact: bool = True,
     fences: Sequence[Fence] | None = None,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Blank values outside the inclusive fences; no row is removed."""
-    fences = list(fences) if fences is not None else outlier_fences(df, columns, k, exact, row_bound)
+    fences = list(fences) if fences is not None else outlier_fences(df, columns, k, exact)
     updates = {}
     for f in fences:
         c = F.col(f"`{f.column}`")

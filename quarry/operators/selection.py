@@ -1,14 +1,12 @@
 """Exact order statistics and quantiles that do not hold a whole column in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one task's
-memory; for a global quantile that is the whole column. It is used here only when the
-column's non-NULL count (checked first) is small enough. Larger columns go through a
-distributed selection: each round cuts the remaining value range at approximate
-quantiles, counts rows per piece in one aggregate (a few hundred rows reach the
-driver), and keeps only the piece holding the wanted rank. A value that repeats very
-often becomes a piece of its own, so one hot value ends the search instead of
-stalling it. When the remaining piece is small, its distinct values and their counts
-are brought back and walked exactly.
+Spark's exact ``percentile`` keeps every distinct value of a group in one task's memory;
+for a global quantile that is the whole column. Here each round cuts the remaining value
+range at approximate quantiles, counts the rows per piece in one aggregate (a few hundred
+rows reach the driver), and keeps only the piece holding the wanted rank. All columns
+share the passes of a round. A value that repeats very often becomes a piece of its own,
+so one hot value ends the search instead of stalling it. When the remaining piece is
+small, its distinct values and their counts are brought back and walked exactly.
 """
 
 from __future__ import annotations
@@ -20,14 +18,76 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Non-NULL values per column below which Spark's in-memory exact percentile is used.
-IN_MEMORY_LIMIT = 1_000_000
 # Rows of a value histogram the selection brings to the driver in its last step.
 COLLECT_LIMIT = 50_000
 # Pieces a value range is cut into per selection round.
 PIECES_PER_ROUND = 512
 
 
+def _all_order_statistics(
+    df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int], collect_limit: int, pieces: int
+) -> dict[str, dict[int, float]]:
+    """Values at zero-based ranks of several columns, which share every pass over ``df``.
+
+    Infinite values and NaN (above all others) are counted first; only finite ones are searched.
+    """
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(wanted)])
+    infinite = [F.count_if(F.col(f"x{i}") == F.lit(v)) for i in range(len(wanted)) for v in (-math.inf, math.inf, math.nan)]
+    ends = values.agg(*infinite).first() if wanted else []
+    found: dict[str, dict[int, float]] = {c: {} for c in wanted}
+    # A pending piece is a column, an open value range (lo, hi), the number of values
+    # below it, its own row count and the ranks that fall in it.
+    pending = []
+    for i, (c, ranks) in enumerate(wanted.items()):
+        lowest, highest, nan = ends[3 * i : 3 * i + 3]
+        top = counts[c] - nan
+        for r in ranks:
+            if r < lowest or r >= top - highest:
+                found[c][r] = -math.inf if r < lowest else math.inf if r < top else math.nan
+        inside = [r for r in ranks if r not in found[c]]
+        if inside:
+            pending.append((i, c, -math.inf, math.inf, lowest, top - highest - lowest, inside))
+    while pending:
+        xs = [F.when((F.col(f"x{i}") > F.lit(lo)) & (F.col(f"x{i}") < F.lit(hi)), F.col(f"x{i}"))
+              for i, _, lo, hi, *_ in pending]
+        ranged = values.select(*[x.alias(f"p{k}") for k, x in enumerate(xs)])
+        large = [k for k, piece in enumerate(pending) if piece[5] > collect_limit]
+        cuts: dict[int, list[float]] = {}
+        if large:
+            names = [f"p{k}" for k in large]
+            probs = [j / pieces for j in range(1, pieces)]
+            cuts = {k: sorted(set(q)) for k, q in zip(large, ranged.approxQuantile(names, probs, 1.0 / (2 * pieces)))}
+            ranged = Bucketizer(
+                splitsArray=[[-math.inf, *cuts[k], math.inf] for k in large],
+                inputCols=names, outputCols=[f"b{k}" for k in large], handleInvalid="keep",
+            ).transform(ranged)
+        # A small piece is counted by value. A large one is counted by place between the
+        # cuts: 0 = (lo, c1), 1 = [c1], 2 = (c1, c2), 3 = [c2], ..., 2m = (cm, hi).
+        places = []
+        for k in range(len(pending)):
+            x, place = F.col(f"p{k}"), F.col(f"p{k}")
+            if k in cuts:
+                b = F.col(f"b{k}").cast("int")
+                place = (2 * b - F.when(F.get(F.lit(cuts[k]), b - 1) == x, 1).otherwise(0)).cast("double")
+            places.append(F.when(x.isNotNull(), F.struct(F.lit(k).alias("k"), place.alias("place"))))
+        counted = ranged.select(F.explode(F.array_compact(F.array(*places))).alias("at")).groupBy("at.k", "at.place").count()
+        held: dict[int, list[tuple[float, int]]] = {}
+        for k, place, n in counted.collect():
+            held.setdefault(k, []).append((place, n))
+        later = []
+        for k, (i, c, lo, hi, running, _, todo) in enumerate(pending):
+            for place, n in sorted(held[k]):
+                inside = [r for r in todo if running <= r < running + n]
+                if inside and k in cuts and place % 2 == 0:
+                    j, bounds = int(place) // 2, [lo, *cuts[k], hi]
+                    later.append((i, c, bounds[j], bounds[j + 1], running, n, inside))
+                elif inside:
+                    found[c].update(dict.fromkeys(inside, cuts[k][int(place) // 2] if k in cuts else place))
+                running += n
+        pending = later
+    return found
+
+
 def order_statistics(
     df: DataFrame,
     column: str,
@@ -38,62 +98,12 @@ def order_statistics(
     pieces: int = PIECES_PER_ROUND,
 ) -> dict[int, float]:
     """Values at zero-based ``ranks`` among the non-NULL values of ``column``, ascending."""
-    values = df.select(F.col(f"`{column}`").cast("double").alias("x")).where(F.col("x").isNotNull())
     if count is None:
-        count = values.count()
+        count = df.agg(F.count(F.col(f"`{column}`").cast("double"))).first()[0]
     wanted = sorted({int(r) for r in ranks})
     if any(r < 0 or r >= count for r in wanted):
         raise ValueError(f"ranks {wanted} outside 0..{count - 1}")
-    # A pending piece is an open value range (lo, hi), the number of values below it,
-    # its own row count and the ranks that fall in it.
-    pending = [(None, None, 0, count, wanted)] if wanted else []
-    found: dict[int, float] = {}
-    while pending:
-        next_round = []
-        for lo, hi, below, size, rs in pending:
-            piece = values
-            if lo is not None:
-                piece = piece.where(F.col("x") > F.lit(lo))
-            if hi is not None:
-                piece = piece.where(F.col("x") < F.lit(hi))
-            if size <= collect_limit:
-                running = below
-                hist = piece.groupBy("x").count().orderBy("x").collect()
-                todo = list(rs)
-                for value, n in hist:
-                    while todo and todo[0] < running + n:
-                        found[todo.pop(0)] = float(value)
-                    running += n
-                continue
-            probs = [i / pieces for i in range(1, pieces)]
-            cuts = piece.approxQuantile("x", probs, 1.0 / (2 * pieces))
-            cuts = sorted({float(v) for v in cuts if (lo is None or v > lo) and (hi is None or v < hi)})
-            splits = [float("-inf"), *cuts, float("inf")]
-            bucketed = Bucketizer(splits=splits, inputCol="x", outputCol="_k").transform(piece)
-            k = F.col("_k").cast("int")
-            at_cut = F.get(F.lit(cuts), k - F.lit(1)) == F.col("x")
-            # Piece ids: 0 = (lo, c1), 1 = [c1], 2 = (c1, c2), 3 = [c2], ..., 2m = (cm, hi).
-            piece_id = F.when(at_cut, k * 2 - 1).otherwise(k * 2)
-            hist = sorted(
-                (int(r[0]), int(r[1])) for r in bucketed.groupBy(piece_id.alias("_p")).count().collect()
-            )
-            running = below
-            todo = list(rs)
-            for pid, n in hist:
-                inside = [r for r in todo if r < running + n]
-                todo = todo[len(inside):]
-                if inside:
-                    if pid % 2 == 1:
-                        for r in inside:
-                            found[r] = cuts[(pid - 1) // 2]
-                    else:
-                        j = pid // 2
-                        new_lo = lo if j == 0 else cuts[j - 1]
-                        new_hi = hi if j == len(cuts) else cuts[j]
-                        next_round.append((new_lo, new_hi, running, n, inside))
-                running += n
-        pending = next_round
-    return found
+    return _all_order_statistics(df, {column: wanted}, {column: count}, collect_limit, pieces)[column]
 
 
 def integer_order_statistic(df: DataFrame, column: str, rank: int, *, count: int, collect_limit: int = COLLECT_LIMIT) -> int:
@@ -123,44 +133,19 @@ def _interpolate(lower: float, higher: float, position: float) -> float:
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    *,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
-    collect_limit: int = COLLECT_LIMIT,
-    row_bound: int | None = None,
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, collect_limit: int = COLLECT_LIMIT
 ) -> dict[str, list[float | None]]:
-    """Exact, linearly interpolated quantiles of each column's non-NULL values.
-
-    ``row_bound``, when the caller knows the table has at most that many rows, lets a
-    small table skip the counting pass.
-    """
-    out: dict[str, list[float | None]] = {}
-    if row_bound is not None and row_bound <= in_memory_limit:
-        row = df.agg(
-            *[F.percentile(F.col(f"`{c}`").cast("double"), list(probs)).alias(f"_p{i}") for i, c in enumerate(columns)]
-        ).first()
-        return {c: ([float(v) for v in row[i]] if row[i] is not None else [None for _ in probs]) for i, c in enumerate(columns)}
-    counts_row = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_n{i}") for i, c in enumerate(columns)]).first()
-    counts = {c: int(counts_row[i]) for i, c in enumerate(columns)}
-    small = [c for c in columns if 0 < counts[c] <= in_memory_limit]
-    if small:
-        row = df.agg(
-            *[F.percentile(F.col(f"`{c}`").cast("double"), list(probs)).alias(f"_p{i}") for i, c in enumerate(small)]
-        ).first()
-        for i, c in enumerate(small):
-            out[c] = [float(v) for v in row[i]]
-    for c in columns:
-        m = counts[c]
-        if m == 0:
-            out[c] = [None for _ in probs]
-        elif c not in out:
-            positions = [p * (m - 1) for p in probs]
-            ranks = {r for pos in positions for r in (math.floor(pos), math.ceil(pos))}
-            stats = order_statistics(df, c, sorted(ranks), count=m, collect_limit=collect_limit)
-            out[c] = [_interpolate(stats[math.floor(pos)], stats[math.ceil(pos)], pos) for pos in positions]
-    return out
+    """Exact, linearly interpolated quantiles of each column's non-NULL values."""
+    sizes = df.agg(*[F.count(F.col(f"`{c}`").cast("double")) for c in columns]).first()
+    counts = dict(zip(columns, sizes))
+    positions = {c: [p * (n - 1) for p in probs] for c, n in counts.items() if n}
+    ranks = {c: sorted({r for at in ps for r in (math.floor(at), math.ceil(at))}) for c, ps in positions.items()}
+    stats = _all_order_statistics(df, ranks, counts, collect_limit, PIECES_PER_ROUND)
+    return {
+        c: [_interpolate(stats[c][math.floor(at)], stats[c][math.ceil(at)], at) for at in positions[c]]
+        if c in positions else [None for _ in probs]
+        for c in columns
+    }
 
 
 def approx_quantiles(

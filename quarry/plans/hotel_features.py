@@ -51,15 +51,11 @@ def clean_train(
     fraction: float = 0.75,
     k: float = 3.0,
     exact: bool = True,
-    row_bound: int | None = None,
 ) -> DataFrame:
-    """Relevance label, date parts, outlier blanking, missing count, most-complete cut.
-
-    ``row_bound`` is an upper bound on the row count when the caller knows one.
-    """
+    """Relevance label, date parts, outlier blanking, missing count, most-complete cut."""
     df = with_relevance(train)
     df = split_datetime(df, "date_time")
-    df = null_outliers(df, OUTLIER_COLUMNS, k, exact, row_bound=row_bound)
+    df = null_outliers(df, OUTLIER_COLUMNS, k, exact)
     df = with_missing_count(df)
     return keep_most_complete(df, fraction, "missing_count", id_col)
 
@@ -173,7 +169,7 @@ def fit_sample(sample: DataFrame, size: int) -> tuple[PropertyModel, DataFrame]:
     spread (a shuffle by search) is computed once for fitting and for the training
     output (``model.train_rows``).
     """
-    cleaned = clean_train(sample, id_col="draw_id", row_bound=size)
+    cleaned = clean_train(sample, id_col="draw_id")
     written = stable(with_search_range(cleaned, out=RANGE, row_bound=size), "train-clean")
     model = fit(written, row_bound=size)
     model.train_rows = written

@@ -47,7 +47,7 @@ def test_fences_and_blanking(spark):
 def test_quartiles_of_one_to_four(spark):
     df = spark.createDataFrame([(float(x),) for x in [1, 2, 3, 4]], "x double")
     assert exact_quantiles(df, ["x"], [0.25, 0.75]) == {"x": [1.75, 3.25]}
-    assert exact_quantiles(df, ["x"], [0.25, 0.75], in_memory_limit=0, collect_limit=1) == {"x": [1.75, 3.25]}
+    assert exact_quantiles(df, ["x"], [0.25, 0.75], collect_limit=1) == {"x": [1.75, 3.25]}
 
 
 @pytest.mark.parametrize("collect_limit", [1, 7, 1000])
@@ -59,10 +59,28 @@ def test_distributed_selection_matches_sort(spark, collect_limit):
     ranks = [0, 1, 299, 300, 450, 899, len(ordered) - 1]
     got = order_statistics(df, "x", ranks, collect_limit=collect_limit, pieces=8)
     assert got == {r: ordered[r] for r in ranks}
-    q = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], in_memory_limit=0, collect_limit=collect_limit)
+    q = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], collect_limit=collect_limit)
     assert q == exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])
 
 
+@pytest.mark.parametrize("collect_limit", [1, 1000])
+def test_quartiles_with_infinite_values(spark, collect_limit):
+    inf = float("inf")
+    df = spark.createDataFrame([(x, -inf, None) for x in [-inf, -inf, 1.0, 2.0, 2.0, 3.0, 4.0, inf, inf]], "x double, y double, z double")
+    got = exact_quantiles(df, ["x", "y", "z"], [0.0, 0.25, 0.5, 0.75, 1.0], collect_limit=collect_limit)
+    assert got == {"x": [-inf, 1.0, 2.0, 4.0, inf], "y": [-inf] * 5, "z": [None] * 5}
+
+
+def test_quartiles_of_all_columns_share_passes(spark, monkeypatch):
+    df = spark.range(3_000).selectExpr(*[f"pmod(xxhash64(id, {i}), 100003) / 7 as c{i}" for i in range(5)])
+    plain, cuts = type(df).approxQuantile, []
+    monkeypatch.setattr(type(df), "approxQuantile", lambda self, names, *rest: cuts.append(names) or plain(self, names, *rest))
+    got = exact_quantiles(df, df.columns, [0.25, 0.75], collect_limit=100)
+    assert len(cuts) == 1 and len(cuts[0]) == 5
+    expected = df.selectExpr(*[f"percentile({c}, array(0.25, 0.75))" for c in df.columns]).first()
+    assert all(got[c] == pytest.approx(e) for c, e in zip(df.columns, expected))
+
+
 def test_keep_most_complete_known_answer(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate([2, 0, 1, 1, 1])], "row_id bigint, missing_count int")
     assert sorted(r.row_id for r in keep_most_complete(df, 0.75).collect()) == [1, 2, 3]
