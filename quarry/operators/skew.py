@@ -4,14 +4,15 @@ A left join of rows to a lookup with one row per key shuffles the rows by key, s
 key holding a third of all rows lands in one task. The lookup usually knows how many
 rows each key has (it was aggregated from them), which identifies the hot keys:
 those with more rows than an average shuffle partition. Their rows get a salt spread
-over several values and their lookup row is repeated once per salt; every other key
-keeps salt 0. The join is then on (key, salt), so a hot key is spread over as many
+over as many values as their number needs, and their lookup row is repeated once per
+salt; every other key keeps salt 0. The join is then on (key, salt), so a hot key is spread over as many
 tasks as there are salts while the result is unchanged. The hot keys are at most one
 per shuffle partition, so the list brought to the driver is bounded.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +22,6 @@ from quarry.session import shuffle_partitions, stable
 
 # A key is hot only when it holds at least this many rows.
 MIN_HOT_ROWS = 1_000_000
-# Most salts a hot key is spread over.
-MAX_SALTS = 64
 
 
 def _key_match(keys: Sequence[str], hot: list[tuple], prefix: str = "") -> Column:
@@ -33,20 +32,24 @@ def _key_match(keys: Sequence[str], hot: list[tuple], prefix: str = "") -> Colum
     return F.array_contains(wanted, mine)
 
 
-def hot_keys(lookup: DataFrame, keys: Sequence[str], weight: str, min_rows: int | None = None) -> list[tuple]:
+def hot_keys(lookup: DataFrame, keys: Sequence[str], weight: str, min_rows: int | None = None) -> dict[int, list[tuple]]:
     """Keys whose ``weight`` (row count) exceeds an average shuffle partition's share.
 
-    One small aggregate gives the total and the largest weight; only when some key
-    qualifies does a second pass list the hot keys.
+    They are listed by the number of salts they need, a power of two, for each salt to
+    hold no more than that share. One small aggregate gives the total and the largest
+    weight; only when some key qualifies does a second pass list the hot keys.
     """
     min_rows = MIN_HOT_ROWS if min_rows is None else min_rows
     parts = shuffle_partitions(lookup.sparkSession)
     total, largest = lookup.agg(F.sum(weight), F.max(weight)).first()
-    threshold = max(min_rows, (total or 0) / parts)
+    threshold = max(min_rows, (total or 0) / parts, 1)
     if not largest or largest < threshold:
-        return []
-    rows = lookup.where(F.col(weight) >= F.lit(threshold)).select(*keys).limit(parts + 1).collect()
-    return [tuple(r) for r in rows]
+        return {}
+    hot: dict[int, list[tuple]] = {}
+    # No more than ``parts`` keys can each hold that share.
+    for *key, n in lookup.where(F.col(weight) >= F.lit(threshold)).select(*keys, F.col(weight).cast("long")).collect():
+        hot.setdefault(max(2, 1 << math.ceil(math.log2(n / threshold))), []).append(tuple(key))
+    return hot
 
 
 def join_lookup(
@@ -70,7 +73,7 @@ def join_lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     extra = [c for c in lookup.columns if c not in keys]
-    hot: list[tuple] = []
+    hot: dict[int, list[tuple]] = {}
     floor = MIN_HOT_ROWS if min_rows is None else min_rows
     if total is not None and total < floor:
         weight = None
@@ -84,14 +87,13 @@ def join_lookup(
         c = rows[k].eqNullSafe(renamed[f"_lk_{k}"]) if k in null_safe else rows[k] == renamed[f"_lk_{k}"]
         cond = c if cond is None else cond & c
     if hot:
-        salts = max(2, min(MAX_SALTS, shuffle_partitions(rows.sparkSession)))
-        salted_rows = rows.withColumn(
-            "_salt",
-            F.when(_key_match(keys, hot), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(salts)))
-            .otherwise(F.lit(0))
-            .cast("int"),
-        )
-        fan = F.when(_key_match(keys, hot, "_lk_"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        salts, copies = F.lit(1), F.lit(1)
+        for n, held in hot.items():
+            salts = F.when(_key_match(keys, held, ""), n).otherwise(salts)
+            copies = F.when(_key_match(keys, held, "_lk_"), n).otherwise(copies)
+        row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns])
+        salted_rows = rows.withColumn("_salt", F.when(salts > 1, F.pmod(row_hash, salts)).otherwise(0).cast("int"))
+        fan = F.sequence(F.lit(0), copies - 1)
         renamed = renamed.withColumn("_lsalt", F.explode(fan))
         cond = cond & (salted_rows["_salt"] == renamed["_lsalt"])
         rows = salted_rows

@@ -216,7 +216,7 @@ def test_hot_keys_are_salted_without_changing_results(spark, monkeypatch):
     plain_range = sorted(map(tuple, with_search_range(df, "prop_id", "d").collect()), key=repr)
     plain_group = sorted(map(tuple, group_transform(df, "prop_id", "d", VALUE_RANGE).collect()), key=repr)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    assert skew.hot_keys(df.groupBy("prop_id").count(), ["prop_id"], "count") == [(1,)]
+    assert skew.hot_keys(df.groupBy("prop_id").count(), ["prop_id"], "count").popitem()[1] == [(1,)]
     salted = leave_one_out_priors(df)
     assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, salted.collect()), key=repr) == plain_loo
@@ -225,6 +225,18 @@ def test_hot_keys_are_salted_without_changing_results(spark, monkeypatch):
     assert sorted(map(tuple, group_transform(df, "prop_id", "d", VALUE_RANGE).collect()), key=repr) == plain_group
 
 
+def test_salts_grow_with_a_keys_rows(spark):
+    from quarry.operators import skew
+
+    lookup = spark.createDataFrame([(1, 400_000), (2, 1_000), (3, 999), (None, 3_000)], "k int, n long")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        assert skew.hot_keys(lookup, ["k"], "n", min_rows=1_000) == {512: [(1,)], 2: [(2,)], 4: [(None,)]}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def test_bootstrap_does_not_depend_on_shuffle_partitions(spark):
     df = spark.createDataFrame([(i, i * 3) for i in range(400)], "row_id bigint, g bigint")
     first = sorted(map(tuple, BootstrapSampler(df).sample(900, seed=4).collect()))
