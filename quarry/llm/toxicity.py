@@ -166,7 +166,9 @@ def fit_linear(
         chance = 1 / (1 + np.exp(np.clip(margin, -30, 30)))
         slope, bend = (-2 * np.maximum(0, 1 - margin), 2 * (margin < 1)) if hinge else (-chance, chance * (1 - chance))
         used = np.flatnonzero(bend)
-        bent = x[used].T @ (x[used] * (share * bend)[used, None].astype(x.dtype))
+        scaled = x[used]
+        scaled *= np.sqrt((share * bend)[used, None]).astype(x.dtype)
+        bent = scaled.T @ scaled
         step = np.linalg.solve(bent + np.diag(held), x.T @ (share * sign * slope) + held * now)
         before, size = loss(now, margin), 1.0
         while size > 1e-4:
