@@ -40,9 +40,10 @@ def cell_totals(rows: DataFrame, group: str, size: str, cell: str) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, totals: DataFrame, group: str, size: str, cell: str, order: list[Column], name: str
+    rows: DataFrame, totals: DataFrame, group: str, size: str, cell: str, order: list[Column], name: str,
+    whole: str | None = None,
 ) -> DataFrame:
-    """Add ``name``: the sizes of the rows before this one in its group.
+    """Add ``name``: the sizes of the rows before this one in its group; and ``whole``, those of all its rows.
 
     The order is by cell and then by ``order``. Only the totals of a group's cells are
     added up in one task; its rows are spread over the cells, however many they are.
@@ -51,6 +52,7 @@ def running_totals(
     starts = totals.select(
         F.col(group).alias("_group"), F.col(cell).alias("_cell"),
         F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"),
+        *([F.sum("_total").over(Window.partitionBy(group)).alias(whole)] if whole else []),
     )
     joined = rows.join(starts, (F.col(group) == F.col("_group")) & (F.col(cell) == F.col("_cell")))
     inside = Window.partitionBy(group, cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -45,6 +45,25 @@ def test_mixture_holds_all_documents_in_their_shares(spark):
     assert ordered == [r.doc_id for r in out]
 
 
+def test_each_of_many_small_sources_keeps_its_weight(spark):
+    names = ["big"] * 900 + [None] * 450 + [f"small {i % 150}" for i in range(900)]
+    docs = spark.createDataFrame([(i, prose(i, 40), "en", name, 0) for i, name in enumerate(names)], DOCUMENTS)
+    mixed = mix_sources(docs, smoothed_shares(docs), block_size=1_000)
+    out = sorted(mixed.select("row.doc_id", "source", "size", "slot", "before").collect(), key=lambda r: (r.slot, r.before))
+    assert [r.source for r in sorted(out, key=lambda r: r.doc_id)] == names
+    assert sorted({r.slot for r in out}) == list(range(max(r.slot for r in out) + 1))
+    whole, read = Counter(), Counter()
+    for r in out:
+        whole[r.source] += r.size
+    weight = {name: n ** 0.5 for name, n in whole.items()}
+    # Until the small sources run out, each is within a block, and the document that crosses its end.
+    for n, r in enumerate(out[:850], 1):
+        read[r.source] += r.size
+        if n % 50 == 0:
+            total = sum(read.values())
+            assert all(abs(read[k] - total * w / sum(weight.values())) < 1_300 for k, w in weight.items())
+
+
 def test_odd_rows_and_clashing_names(spark):
     docs = documents(spark, ODD_TEXTS + ODD_TEXTS).selectExpr("*", "1 as slot", "2 as size", "'x' as row", "3 as cell")
     mixed = mix_sources(docs.union(docs), smoothed_shares(docs))
