@@ -4,8 +4,11 @@ Equal vectors are one node. The nodes are dealt into shards, and each shard gets
 navigable small-world graph. Every node then searches every shard, block by block. Found
 pairs are checked in double precision, and linked nodes are joined to components.
 
-Each block checks its own searches: some of its queries are compared with the whole shard,
-and if pairs are missing, the block searches again with a wider beam.
+Near copies are rare, so a few queries may show nothing of how well a shard is searched.
+Each shard is therefore tried with slightly changed copies of its own vectors, and its beam is
+widened until they find their originals. Each block also checks its own searches: some of its
+queries are compared with the whole shard, and if pairs are missing, the block searches again
+with a wider beam.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ SHARD_ROWS, LEAST_SHARDS = 50_000, 8
 BEAM = 24
 #: Queries of each block that are audited, and the share of their pairs that must be found.
 AUDITED, RECALL = 100, 0.99
+#: Changed copies that a shard is tried with; the same share must find their originals.
+PROBES = 2_000
 
 
 def unit(raw: np.ndarray) -> np.ndarray:
@@ -31,19 +36,41 @@ def unit(raw: np.ndarray) -> np.ndarray:
     return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
-def build_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """The graph of one shard's nodes, with their ids, copies and own vectors."""
+def changed_copies(vectors: np.ndarray, cosine: float, seed: int = 3) -> np.ndarray:
+    """A unit vector in a random direction from each of some unit vectors, at the given cosine."""
+    aside = np.random.default_rng(seed).normal(size=vectors.shape)
+    aside -= np.einsum("kd,kd->k", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(1e-9, np.linalg.norm(aside, axis=1, keepdims=True))
+    return cosine * vectors + np.sqrt(max(0.0, 1 - cosine**2)) * aside
+
+
+def sufficient_beam(graph: Graph, least: float) -> int:
+    """The beam with which changed copies of the graph's vectors, just near enough, find their originals."""
+    beam, picked = BEAM, np.unique(np.linspace(0, len(graph.vectors) - 1, PROBES).astype(int))
+    probes = changed_copies(graph.vectors[picked].astype(float), min(1.0, least + 0.01 * (1 - least)))
+    while beam < len(graph.vectors):
+        row, column = graph.within(probes, least, beam)
+        if np.count_nonzero(picked[row] == column) >= RECALL * len(picked):
+            break
+        beam *= 2
+    return beam
+
+
+def build_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The graph of one shard's nodes and the beam it needs, with their ids, copies and own vectors."""
     rows = rows.sort_values("order")
     raw = np.array(rows["vector"].tolist(), np.float32)
+    graph = Graph.build(unit(raw))
     return pd.DataFrame({
-        "dims": [rows["dims"].iloc[0]], "shard": [rows["shard"].iloc[0]], "graph": [Graph.build(unit(raw)).to_bytes()],
+        "dims": [rows["dims"].iloc[0]], "shard": [rows["shard"].iloc[0]], "graph": [graph.to_bytes()],
+        "beam": [sufficient_beam(graph, least)],
         "reps": [rows["rep"].to_numpy()], "copies": [rows["copies"].to_numpy()], "raw": [raw.tobytes()],
     })
 
 
-def audited_pairs(graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs found, with beams widened until the audit finds few enough missing."""
-    beam, picked = BEAM, np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
+def audited_pairs(graph: Graph, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs found, with the beam widened until the audit finds few enough missing."""
+    picked = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
     wanted = queries[picked].astype(np.float32) @ graph.vectors.T >= least
     while True:
         row, column = graph.within(queries, least, beam)
@@ -82,8 +109,8 @@ def near_vectors(
     graphs = stable(
         nodes.select("rep", "copies", "vector", "dims", order.alias("order"), F.pmod(order, F.lit(shards)).alias("shard"))
         .groupBy("dims", "shard").applyInPandas(
-            build_shard,
-            f"dims int, shard long, graph binary, reps array<{id_type}>, copies array<long>, raw binary"), "graphs")
+            lambda rows: build_shard(rows, least - 1e-5),
+            f"dims int, shard long, graph binary, beam long, reps array<{id_type}>, copies array<long>, raw binary"), "graphs")
 
     def search(queries: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"a": queries["rep"].iloc[:0], "b": queries["rep"].iloc[:0], "n": np.zeros(0, np.int64)})]
@@ -93,7 +120,7 @@ def near_vectors(
             own, raw = queries["rep"].to_numpy(), np.array(queries["vector"].tolist(), np.float32)
             others = np.frombuffer(shard["raw"], np.float32).reshape(len(reps), -1)
             asked = unit(raw)
-            row, column = audited_pairs(Graph.from_bytes(shard["graph"]), asked, least - 1e-5)
+            row, column = audited_pairs(Graph.from_bytes(shard["graph"]), asked, least - 1e-5, int(shard["beam"]))
             sure = np.zeros(len(row), bool)
             for at in range(0, len(row), 100_000):
                 part = slice(at, at + 100_000)

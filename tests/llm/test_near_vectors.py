@@ -1,6 +1,6 @@
 import numpy as np
 
-from quarry.llm.near_vectors import near_vectors
+from quarry.llm.near_vectors import BEAM, changed_copies, near_vectors, sufficient_beam, unit
 from quarry.llm.small_world import Graph
 from tests.llm.helpers import components
 
@@ -17,6 +17,21 @@ def test_graph_finds_nearly_all_close_pairs():
     assert len(found & wanted) >= 0.99 * len(wanted)
 
 
+def test_beam_is_widened_where_no_two_vectors_are_near():
+    points = unit(np.random.default_rng(6).normal(size=(3_000, 64)))
+    graph = Graph.build(points)
+    # With few links left, as in a much larger graph, a narrow beam misses many vectors.
+    graph.levels[0][:, 7:] = -1
+    copies = changed_copies(points, 0.91, seed=8)
+
+    def found(beam):
+        row, column = graph.within(copies, 0.9, beam)
+        return np.count_nonzero(row == column) / len(points)
+
+    assert found(BEAM) < 0.97
+    assert found(sufficient_beam(graph, 0.9)) >= 0.98
+
+
 def test_links_equal_those_of_all_pairs(spark):
     chance = np.random.default_rng(5)
     centres = chance.normal(size=(60, 16))
