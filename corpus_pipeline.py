@@ -1,6 +1,6 @@
 """From raw documents to training sequences, in five stages.
 
-Documents without a clear language and toxic ones are dropped, one document of each group
+Documents in no known language and toxic ones are dropped, one document of each group
 of near copies stays, the sources are mixed to target shares, and the result is packed.
 Every stage reads what the one before it wrote.
 """
@@ -23,9 +23,10 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those of which no language has half of the words."""
+    """Drop documents without letters, and those that fit none of the languages; mixed ones stay."""
     found = languages.identify(_with_row(docs), languages.learn(docs))
-    return found.where((F.col("found.lang_pred") != languages.UNKNOWN) & (F.col("found.score") >= 0.5)).select("row.*")
+    known = (F.col("found.lang_pred") != languages.UNKNOWN) & (F.col("found.fit") >= languages.LEAST_FIT)
+    return found.where(known).select("row.*")
 
 
 def civil_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

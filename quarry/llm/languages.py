@@ -23,6 +23,8 @@ BUCKETS = 1 << 16
 TRAIN_PER_LANGUAGE = 2_000
 MOST_MIXED = 4
 UNKNOWN = "und"
+#: Texts in a learned language fit by 1.5 to 6; most in another language with the same letters by less.
+LEAST_FIT = 1.5
 #: Code points that are read together.
 CHUNK = 1 << 19
 
@@ -112,26 +114,32 @@ def mixtures(likely: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text") -> DataFrame:
     """Set column ``found``: a struct of ``lang_pred``, the main language, ``score``, its share of
-    the words, and ``languages``, all that the text mixes, by share.
+    the words, ``languages``, all that the text mixes, by share, and ``fit``, by how much a letter
+    is likelier in these languages than among random ones (as a logarithm).
 
-    A text that is null or has no letter is ``und`` with score 0, as are all texts if no
-    language was learned.
+    A text with a fit under ``LEAST_FIT`` is in none of the languages. A text that is null or has no
+    letter is ``und`` with score and fit 0, as are all texts if no language was learned.
     """
     names, table = model
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
-    @F.pandas_udf("lang_pred string, score double, languages array<string>")
+    @F.pandas_udf("lang_pred string, score double, languages array<string>, fit double")
     def found(texts: pd.Series) -> pd.DataFrame:
         langs, scores, sets = [UNKNOWN] * len(texts), np.zeros(len(texts)), [[] for _ in range(len(texts))]
+        fits = np.zeros(len(texts))
         for first, grams, starts, words in trigrams(texts.tolist()) if names else ():
             some = np.flatnonzero(words)
             if not len(some):
                 continue
-            shares, _ = mixtures(np.add.reduceat(shared.value[grams], starts), words[some])
+            likely, n = np.add.reduceat(shared.value[grams], starts), words[some]
+            shares, _ = mixtures(likely, n)
+            best = np.where(np.repeat(shares > 0, n, axis=0), likely, -np.inf).max(axis=1)
+            begins, letters = np.cumsum(n) - n, np.diff(np.append(starts, len(grams)))
+            fits[first + some] = np.add.reduceat(best, begins) / np.add.reduceat(letters, begins) + np.log(BUCKETS)
             for i, row in zip((first + some).tolist(), shares):
                 order = np.argsort(-row, kind="stable")
                 langs[i], scores[i] = names[order[0]], min(1.0, float(row[order[0]]))
                 sets[i] = [names[k] for k in order if row[k] > 0]
-        return pd.DataFrame({"lang_pred": langs, "score": scores, "languages": sets})
+        return pd.DataFrame({"lang_pred": langs, "score": scores, "languages": sets, "fit": fits})
 
     return docs.withColumn("found", found(F.col(text).cast("string")))

@@ -51,7 +51,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = fold("doc_id", 3) == 1
     found = languages.identify(docs.select("doc_id", "text"), languages.learn(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "found.*")
+    return found.select("doc_id", held_out.alias("held_out"), "found.lang_pred", "found.score", "found.languages")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

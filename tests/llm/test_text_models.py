@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from quarry.llm import languages, quality, toxicity
 from tests.llm.helpers import DOCUMENTS, ODD_TEXTS, prose
 
@@ -24,6 +25,16 @@ def test_languages_of_held_out_single_and_mixed_texts(spark):
     assert r.languages == ["aa", "cc"] and abs(r.score - 2 / 3) < 0.05
 
 
+def test_pipeline_keeps_mixed_texts_and_drops_unknown_languages(spark):
+    chance = random.Random(4)
+    known = [(i, text_in(lang, chance, 40), lang, "web", 0) for i, lang in enumerate(list(SYLLABLES) * 30)]
+    mixed = " ".join(text_in(lang, chance, 15) for lang in SYLLABLES)
+    # The last texts are made up: letters that no learned language has, and no letters.
+    new = [(1_000, mixed, None, "web", 0), (1_001, "жщю цъы эйф шчг " * 5, None, "web", 0), (1_002, "12 !?", None, "web", 0)]
+    kept = corpus_pipeline.known_languages(spark, spark.createDataFrame(known + new, DOCUMENTS), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(len(known)), 1_000]
+
+
 def test_language_of_odd_rows(spark):
     rows = [(i, t, "aa" if i % 2 else None, "web", 0) for i, t in enumerate([*ODD_TEXTS, "12 34 !?"])]
     docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "1 as found")
