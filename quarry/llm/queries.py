@@ -16,6 +16,7 @@ from quarry.llm import (
     near_vectors,
     packing,
     quality,
+    token_counts,
     toxicity,
     url_filter,
 )
@@ -86,3 +87,12 @@ def allowed_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact number of tokens of every document, and whether it is over 512."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    counted = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    n_tokens = F.col("tokens.n_tokens")
+    return counted.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"),
+                          (n_tokens > 512).alias("over_limit"))
