@@ -65,7 +65,7 @@ def stable(df: DataFrame, name: str = "stage", partition_by: list[str] | None =
     if checkpoint_dir(spark):
         path = scratch_path(spark, name)
         df.write.parquet(path, partitionBy=partition_by)
-        written = spark.read.parquet(path)
+        written = spark.read.schema(df.schema).parquet(path)
         # Partition columns are read back last; put every column back in its place.
         return written.select(*df.columns) if partition_by else written
     return df.persist(StorageLevel.MEMORY_AND_DISK)
