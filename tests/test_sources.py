@@ -78,10 +78,17 @@ def test_sql_over_view(spark):
     assert out.where(F.col("k") == 1).count() == 1
 
 
-def test_csv_keeps_outer_spaces_and_empty_texts(spark, tmp_path):
-    rows = [(1, " Y"), (2, "Y "), (3, "Y"), (4, ""), (5, None), (6, ' a "b", c ')]
-    df = spark.createDataFrame(rows, "n int, flag string")
+def test_csv_keeps_texts_exactly(spark, tmp_path):
+    # Made-up texts that are hard to write as CSV.
+    texts = [" Y", "Y ", "Y", "", None, ' a "b", c ', "\\N", "a\nb", "a\rb", "a\r\nb", "\n", '"', '""', "\\", 'a\\"b', "#x", "\x00", "NULL", "n,m"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, flag string")
     for _ in range(2):  # the second export replaces the first
-        write_csv(df, str(tmp_path / "out"), null_marker="\\N")
-    back = read_csv(spark, str(tmp_path / "out" / "*.csv"), df.schema, null_marker="\\N")
-    assert sorted(tuple(r) for r in back.collect()) == rows
+        write_csv(df, str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out" / "*.csv"), df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == list(enumerate(texts))
+
+
+def test_csv_with_a_marker_for_null(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,flag\n1,NA\n2,x\n")
+    rows = read_csv(spark, str(tmp_path / "a.csv"), T._parse_datatype_string("n int, flag string"), null_marker="NA").collect()
+    assert [tuple(r) for r in rows] == [(1, None), (2, "x")]

@@ -101,3 +101,20 @@ def test_csv_export_round_trip(spark, folder, tmp_path):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, sweep.collect()), key=repr)
     again = trips.export_sweep_csv(trips.trip_sweep_batch(spark, folder, 4), path)
     assert again.count() == trips.trip_sweep_batch(spark, folder, 4).count()
+
+
+def test_one_folder_per_answer(spark, tmp_path):
+    # Made-up trips whose flags are hard to write as CSV.
+    flags = ["Y", " Y", "a\nb", 'q"', "", None, "\\N", "y"]
+    rows = [(f, i % 3, 1.0, float(i), 2.0, 0.5) for i, f in enumerate(flags * 2)]
+    table = spark.createDataFrame(rows, "store_and_fwd_flag string, payment_type bigint, passenger_count double, fare_amount double, extra double, airport_fee double")
+    measures = ("trip_distance", "mta_tax", "tip_amount", "tolls_amount", "total_amount")
+    table.withColumns({m: F.col("fare_amount") for m in measures}).write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    path = str(tmp_path / "answers")
+    trips.export_answers(trips.trip_sweep_all(spark, str(tmp_path)), path)
+    few = trips.trip_sweep_batch(spark, str(tmp_path), 7)
+    back = trips.export_answers(few, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, few.collect()), key=repr)
+    assert {p.name for p in (tmp_path / "answers").iterdir() if p.is_dir()} == {f"query_id={q}" for q in range(7)}
+    one = trips.read_answer(spark, path, 2)
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted((tuple(r)[1:] for r in few.where("query_id = 2").collect()), key=repr)
