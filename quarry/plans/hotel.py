@@ -27,6 +27,7 @@ from quarry.operators.cleaning import (
     with_relevance,
 )
 from quarry.operators.group_apply import VALUE_RANGE, group_transform
+from quarry.operators.history import with_history
 from quarry.operators.lookups import (
     LABELS,
     PRIORS,
@@ -274,6 +275,17 @@ def hotel_join_booking_counts(spark: SparkSession, folder: str) -> DataFrame:
     return attach(test, counts, ["prop_id", "srch_destination_id"], weight=ROWS).select("row_id", "booking_count")
 
 
+def hotel_history_at_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row of both tables: what the training searches had shown of its property before its own time."""
+    columns = ["row_id", "prop_id", "date_time"]
+    train = load_train(spark, folder).select(*columns, *LABELS, "price_usd")
+    rows = train.select(F.lit("train").alias("split"), *columns).unionByName(
+        load_test(spark, folder).select(F.lit("test").alias("split"), *columns))
+    totals = {"times_shown": F.lit(1), "times_clicked": F.col("click_bool"), "times_booked": F.col("booking_bool")}
+    latest = {"last_shown": "date_time", "last_price_usd": "price_usd"}
+    return with_history(rows, train, "prop_id", "date_time", totals, latest, tie="row_id").select("split", "row_id", *totals, *latest)
+
+
 # --- the feature job -----------------------------------------------------------
 
 

@@ -190,3 +190,21 @@ JOIN_BOOKING_COUNTS_SQL = (
     f"SELECT t.row_id, b.booking_count FROM {_S} t LEFT JOIN ({BOOKING_COUNTS_SQL}) b "
     "ON t.prop_id = b.prop_id AND t.srch_destination_id = b.srch_destination_id"
 )
+
+HISTORY_AT_SEARCH_SQL = """
+WITH r AS (
+  SELECT 'train' AS split, row_id, prop_id, date_time FROM hotel_search_train
+  UNION ALL SELECT 'test', row_id, prop_id, date_time FROM hotel_search_test
+), found AS (
+  SELECT r.split, r.row_id, r.prop_id IS NOT NULL AND r.date_time IS NOT NULL AS known, COUNT(h.row_id) AS shown,
+         SUM(h.click_bool) AS clicked, SUM(h.booking_bool) AS booked,
+         MAX({'t': h.date_time, 'r': h.row_id, 'p': h.price_usd}) FILTER (h.row_id IS NOT NULL) AS last
+  FROM r LEFT JOIN hotel_search_train h ON h.prop_id = r.prop_id AND h.date_time < r.date_time
+  GROUP BY ALL
+)
+SELECT split, row_id, CASE WHEN known THEN shown END AS times_shown,
+       CAST(CASE WHEN known THEN COALESCE(clicked, 0) END AS BIGINT) AS times_clicked,
+       CAST(CASE WHEN known THEN COALESCE(booked, 0) END AS BIGINT) AS times_booked,
+       last.t AS last_shown, last.p AS last_price_usd
+FROM found
+"""
