@@ -1,149 +1,67 @@
-"""Global row numbering without moving the table into one partition.
+"""Row numbering and ranks without moving the table, or a large group, into one task.
 
-``row_number()`` over an unpartitioned window sends every row to a single task. Here
-rows are first assigned to *cells* that are a deterministic function of their values:
-
-* ordered numbering: each ordering column is cut into value ranges at approximate
-  quantiles, so the tuple of range indices is monotone in the ordering and the last
-  (unique) column keeps every cell near ``N / buckets`` rows even when the leading
-  columns have one value holding a large share of rows;
-* arbitrary stable numbering: cells are a hash of a unique key.
-
-The row count of every cell (a table of at most a few cells per bucket) is brought to
-the driver, turned into running offsets, and broadcast back; each row's number is its
-cell's offset plus ``row_number()`` inside the cell. Cells are functions of values, not
-of partition ids, so a recomputed partition gets the same numbers.
+``row_number()`` sends every row of its partition to a single task. Here the rows are
+sorted by ranges: Spark samples the ordering columns and deals the rows out to tasks by
+range, so a value that many rows share is split by the next column. Each sorted range is
+written once with the places of its rows. The row counts of the ranges, one number for each
+shuffle partition, then give the place at which every range begins.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import shuffle_partitions
-
-MAX_BUCKETS = 100_000
-# Offset tables up to this many cells are broadcast; larger ones are joined normally.
-BROADCAST_CELLS = 1_000_000
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Cells per ordering column: a few per shuffle partition."""
-    return max(16, min(MAX_BUCKETS, 4 * shuffle_partitions(df.sparkSession)))
-
-
-def _number_cells(df: DataFrame, cell: Column, order_by: Sequence[str], index_col: str) -> tuple[DataFrame, int]:
-    celled = df.withColumn("_cell", cell)
-    counts = sorted((r[0], r[1]) for r in celled.groupBy("_cell").count().collect())
-    offsets, running = [], 0
-    for c, n in counts:
-        offsets.append((int(c), running))
-        running += int(n)
-    spark = df.sparkSession
-    offset_table = spark.createDataFrame(offsets, "_cell BIGINT, _offset BIGINT")
-    if len(offsets) <= BROADCAST_CELLS:
-        offset_table = F.broadcast(offset_table)
-    within = Window.partitionBy("_cell").orderBy(*[F.asc_nulls_first(c) for c in order_by])
-    numbered = (
-        celled.join(offset_table, "_cell")
-        .withColumn(index_col, F.col("_offset") + F.row_number().over(within) - F.lit(1))
-        .drop("_cell", "_offset")
-    )
-    return numbered.select(*df.columns, index_col), running
-
-
-def _piece(value: Column, cuts: list[float], bucket: Column) -> Column:
-    """Piece of a value among sorted cut points: 0 for NULL, then alternately the open
-    range below a cut and the cut value itself: 1 = (-inf, c1), 2 = [c1], 3 = (c1, c2), ..."""
-    k = bucket.cast("int")
-    at_cut = (F.get(F.lit(cuts), k - F.lit(1)) == value) if cuts else F.lit(False)
-    return F.when(value.isNull(), F.lit(0)).when(at_cut, k * 2).otherwise(k * 2 + 1)
-
-
-def number_rows(
-    df: DataFrame,
-    order_by: Sequence[str],
-    index_col: str = "row_index",
-    buckets: int | None = None,
-) -> tuple[DataFrame, int]:
+from quarry.operators.skew import join_lookup
+from quarry.session import stable
+
+#: Spark's increasing ids hold the number of the range above this bit and the place below it.
+PLACE_BITS = 33
+
+
+def number_rows(df: DataFrame, order_by: Sequence[str], index_col: str = "row_index") -> tuple[DataFrame, int]:
     """Number rows 0..N-1 by ascending ``order_by`` (NULLs first); returns (rows, N).
 
-    The ordering columns must be numeric and together unique per row (end them with
-    a unique id) for the numbering to be reproducible. Cells follow the first column's
-    value pieces; a piece that is a single value (a cut point, or NULL) is cut further
-    by the next column, so a hot leading value is spread over many cells while the
-    cells stay in the same order as the rows they hold.
+    Any types that can be ordered will do. The ordering columns must together be unique
+    per row (end them with a unique id) for the numbering to be reproducible.
     """
-    order_by = list(order_by)
-    buckets = buckets or default_buckets(df)
-    probs = [i / buckets for i in range(1, buckets)]
-    raw = df.approxQuantile(order_by, probs, 1.0 / (4 * buckets))
-    cuts = [sorted({float(v) for v in s}) for s in raw]
-    values = [f"_v{i}" for i in range(len(order_by))]
-    bucket_cols = [f"_b{i}" for i in range(len(order_by))]
-    bucketizer = Bucketizer(
-        splitsArray=[[float("-inf"), *c, float("inf")] for c in cuts],
-        inputCols=values,
-        outputCols=bucket_cols,
-        handleInvalid="keep",
-    )
-    staged = df.select("*", *[F.col(c).cast("double").alias(v) for c, v in zip(order_by, values)])
-    bucketed = bucketizer.transform(staged)
-    # With two columns, a leading value is cut by the second column only as finely as
-    # its share of rows needs: a value that filled r of the quantile cuts holds about
-    # r/buckets of the rows and gets about r + 1 pieces, so the number of cells stays
-    # near 2 * buckets however many values repeat.
-    steps = None
-    if len(order_by) == 2:
-        counts = Counter(float(v) for v in raw[0])
-        second = 2 * len(cuts[1]) + 2
-        steps = [1] * (2 * len(cuts[0]) + 2)
-        for j, value in enumerate(cuts[0], start=1):
-            steps[2 * j] = max(1, second // (counts[value] + 1))
-    cell = F.lit(0).cast("bigint")
-    single_value = F.lit(True)
-    leading = None
-    for i, (v, b, c) in enumerate(zip(values, bucket_cols, cuts)):
-        piece = _piece(F.col(v), c, F.col(b))
-        if i == 0:
-            leading = piece
-        elif steps is not None:
-            piece = F.floor(piece / F.element_at(F.lit(steps), leading + F.lit(1))).cast("int")
-        digit = F.when(single_value, piece).otherwise(F.lit(0))
-        cell = cell * F.lit(2 * len(c) + 2) + digit.cast("bigint")
-        single_value = single_value & (F.col(v).isNull() | (piece % 2 == 0))
-    inner = bucketed.withColumn("_cellv", cell).drop(*values, *bucket_cols)
-    numbered, n = _number_cells(inner, F.col("_cellv"), order_by, index_col)
-    return numbered.select(*df.columns, index_col), n
-
-
-def number_rows_by_key(
-    df: DataFrame,
-    key: str,
-    index_col: str = "row_index",
-    buckets: int | None = None,
-) -> tuple[DataFrame, int]:
+    order = [F.asc_nulls_first(c) for c in order_by]
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = stable(ranges.withColumn("_at", F.monotonically_increasing_id()), "sorted-rows")
+    of_range = F.shiftright("_at", PLACE_BITS).cast("int")
+    counts = {r.n_range: r["count"] for r in written.groupBy(of_range.alias("n_range")).count().collect()}
+    starts = list(accumulate((counts.get(i, 0) for i in range(max(counts, default=0) + 1)), initial=0))
+    place = F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    index = F.get(F.lit(starts).cast("array<bigint>"), of_range) + place
+    return written.select(*df.columns, index.alias(index_col)), starts[-1]
+
+
+def number_rows_by_key(df: DataFrame, key: str, index_col: str = "row_index") -> tuple[DataFrame, int]:
     """Number rows 0..N-1 in a stable order defined by a unique ``key``; returns (rows, N).
 
-    The order is by a 64-bit hash of the key, then the key: any fixed order works for
-    sampling, and hash ranges are balanced whatever the key's distribution. Cells are
-    the hash's leading bits, so the numbering is the same for any number of cells.
+    The order is by a hash of the key, then the key: any fixed order works for sampling.
     """
-    buckets = buckets or default_buckets(df)
-    bits = max(1, math.ceil(math.log2(buckets)))
-    h = F.xxhash64(F.col(key))
-    # Flipping the sign bit maps signed hash order to unsigned order of the top bits.
-    cell = F.shiftrightunsigned(h.bitwiseXOR(F.lit(-(1 << 63))), 64 - bits)
-    hashed = df.withColumn("_h", h)
-    numbered, n = _number_cells(hashed, cell, ["_h", key], index_col)
+    numbered, n = number_rows(df.withColumn("_h", F.xxhash64(key)), ["_h", key], index_col)
     return numbered.drop("_h"), n
 
 
 def with_row_index(df: DataFrame, order_by: Sequence[str] = ("row_id",), index_col: str = "row_index") -> DataFrame:
     """Rows with their zero-based place in ascending ``order_by`` order."""
     return number_rows(df, order_by, index_col)[0]
+
+
+def rank_in_groups(
+    df: DataFrame, groups: Sequence[str], order_by: Sequence[str], rank_col: str = "rank", min_rows: int | None = None
+) -> DataFrame:
+    """Each row's place from 1 within its group by ascending ``order_by``; no group is gathered in one task.
+
+    The group columns must not be NULL. ``min_rows`` is the size from which a group is split
+    when its first place is joined to its rows.
+    """
+    numbered, _ = number_rows(df, [*groups, *order_by], "_index")
+    firsts = numbered.groupBy(*groups).agg(F.min("_index").alias("_first"), F.count("*").alias("_rows"))
+    placed = join_lookup(numbered, firsts, list(groups), weight="_rows", min_rows=min_rows)
+    return placed.select(*df.columns, (F.col("_index") - F.col("_first") + 1).cast("int").alias(rank_col))

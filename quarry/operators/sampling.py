@@ -1,11 +1,11 @@
 """Bootstrap sampling: exactly ``n`` draws with replacement under a seed.
 
-The input is numbered 0..N-1 once (hash cells of a unique key, see ``numbering``).
-The draws are ``spark.range(n)``; draw ``d`` picks row ``hash(seed, d) mod N``. The
-draws and the numbered rows are then equi-joined on that number, so both sides are
-spread over the cluster by it: no row of the input is copied through the driver, and
-a row drawn many times only repeats on the draw side. ``n`` may exceed ``N``. The
-result depends on the seed and the input only, never on partitioning.
+The keys of the input are numbered 0..N-1 once, in the order of their hashes. The draws are
+``spark.range(n)``; draw ``d`` picks number ``hash(seed, d) mod N``. Draws and numbered keys
+are joined first, both narrow, and the rows are fetched by key afterwards: whole rows are
+shuffled once. No row of the input is copied through the driver, and a row drawn many times
+only repeats on the draw side. ``n`` may exceed ``N``. The result depends on the seed and
+the input only, never on partitioning.
 """
 
 from __future__ import annotations
@@ -15,26 +15,25 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import pick_index
 from quarry.operators.numbering import number_rows_by_key
-from quarry.session import stable
 
 
 class BootstrapSampler:
-    """Numbers the input once; ``sample`` then draws any size under any seed."""
+    """Numbers the input's unique keys once; ``sample`` then draws any size under any seed."""
 
-    def __init__(self, df: DataFrame, key: str = "row_id", keep_numbered: bool = False):
-        numbered, n_rows = number_rows_by_key(df, key, "_pick")
-        self.columns = df.columns
-        self.numbered = stable(numbered) if keep_numbered else numbered
-        self.n_rows = n_rows
+    def __init__(self, df: DataFrame, key: str = "row_id"):
+        self.rows, self.key = df, key
+        self.numbered, self.n_rows = number_rows_by_key(df.select(key), key, "_pick")
+
+    def _fetch(self, draws: DataFrame, names: list[str]) -> DataFrame:
+        """The rows that the draws' numbers stand for."""
+        keys = draws.join(self.numbered, "_pick").select(*names, F.col(self.key).alias("_key"))
+        return keys.join(self.rows, F.col("_key") == F.col(self.key)).select(*names, *self.rows.columns)
 
     def sample(self, n: int, seed: int, draw_col: str = "draw_id") -> DataFrame:
-        spark = self.numbered.sparkSession
-        if self.n_rows == 0 or n <= 0:
-            return self.numbered.where(F.lit(False)).select(F.lit(0).cast("bigint").alias(draw_col), *self.columns)
-        draws = spark.range(0, int(n)).select(
-            F.col("id").alias(draw_col), pick_index(seed, F.col("id"), self.n_rows).alias("_pick")
-        )
-        return draws.join(self.numbered, "_pick").select(draw_col, *self.columns)
+        """``n`` rows drawn with replacement, numbered ``draw_col`` 0..n-1."""
+        draws = self.rows.sparkSession.range(0, int(n) if self.n_rows else 0).select(
+            F.col("id").alias(draw_col), pick_index(seed, F.col("id"), max(1, self.n_rows)).alias("_pick"))
+        return self._fetch(draws, [draw_col])
 
     def sample_many(self, n: int, seeds: list[int], draw_col: str = "draw_id", seed_col: str = "replicate") -> DataFrame:
         """One sample of ``n`` draws per seed, in one join, tagged with its seed.
@@ -42,19 +41,12 @@ class BootstrapSampler:
         The rows tagged ``s`` equal ``sample(n, s)``; the input is read and shuffled once
         for all seeds.
         """
-        spark = self.numbered.sparkSession
-        seeds = [int(s) for s in seeds]
-        if self.n_rows == 0 or n <= 0 or not seeds:
-            return self.numbered.where(F.lit(False)).select(
-                F.lit(0).cast("bigint").alias(seed_col), F.lit(0).cast("bigint").alias(draw_col), *self.columns
-            )
-        seed_of = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in seeds]), (F.col("id") / F.lit(int(n))).cast("int") + 1)
-        draws = spark.range(0, int(n) * len(seeds)).select(
-            seed_of.alias(seed_col),
-            (F.col("id") % F.lit(int(n))).alias(draw_col),
-        )
-        draws = draws.withColumn("_pick", pick_index(F.col(seed_col), F.col(draw_col), self.n_rows))
-        return draws.join(self.numbered, "_pick").select(seed_col, draw_col, *self.columns)
+        n, seeds = int(n), [int(s) for s in seeds]
+        seed_of = F.get(F.lit(seeds or [0]).cast("array<bigint>"), (F.col("id") / max(1, n)).cast("int"))
+        draws = self.rows.sparkSession.range(0, n * len(seeds) if self.n_rows else 0).select(
+            seed_of.alias(seed_col), (F.col("id") % max(1, n)).alias(draw_col))
+        draws = draws.withColumn("_pick", pick_index(F.col(seed_col), F.col(draw_col), max(1, self.n_rows)))
+        return self._fetch(draws, [seed_col, draw_col])
 
 
 def bootstrap_sample(df: DataFrame, n: int, seed: int, key: str = "row_id", draw_col: str = "draw_id") -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import relevance
@@ -18,7 +21,7 @@ from quarry.operators.lookups import (
     leave_one_out_priors,
     with_search_range,
 )
-from quarry.operators.numbering import number_rows, number_rows_by_key
+from quarry.operators.numbering import number_rows, number_rows_by_key, rank_in_groups, with_row_index
 from quarry.operators.sampling import BootstrapSampler
 from quarry.operators.selection import exact_quantiles, order_statistics
 from quarry.operators.stages import apply_stages
@@ -99,12 +102,12 @@ def test_keep_most_complete_matches_sort_with_hot_count(spark, collect_limit):
 def test_numbering_is_exact_and_partition_free(spark, parts):
     rows = [(i, None if i % 50 == 0 else (5 if i % 2 else i % 13)) for i in range(1000)]
     df = spark.createDataFrame(rows, "id bigint, k int").repartition(parts)
-    numbered, n = number_rows(df, ["k", "id"], "idx", buckets=8)
+    numbered, n = number_rows(df, ["k", "id"], "idx")
     assert n == 1000
     got = {r.id: r.idx for r in numbered.collect()}
     want_order = sorted(rows, key=lambda r: (r[1] is not None, r[1] if r[1] is not None else 0, r[0]))
     assert got == {r[0]: i for i, r in enumerate(want_order)}
-    hashed, n2 = number_rows_by_key(df, "id", "idx", buckets=8)
+    hashed, n2 = number_rows_by_key(df, "id", "idx")
     assert n2 == 1000 and sorted(r.idx for r in hashed.collect()) == list(range(1000))
 
 
@@ -249,28 +252,40 @@ def test_bootstrap_does_not_depend_on_shuffle_partitions(spark):
     assert first == second
 
 
-def test_numbering_cells_stay_few_with_repeated_leading_values(spark):
+def test_numbering_splits_repeated_leading_values(spark):
     # Thirty leading values, one holding half the rows; the second column is unique.
     rows = [(i, 0 if i % 2 else i % 30) for i in range(6000)]
     df = spark.createDataFrame(rows, "id bigint, k int")
-    numbered, n = number_rows(df, ["k", "id"], "idx", buckets=32)
-    want = {r[0]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
-    assert n == 6000 and {r.id: r.idx for r in numbered.collect()} == want
-    from quarry.operators import numbering
-
-    cells = []
-    original = numbering._number_cells
-
-    def spy(frame, cell, order, index_col):
-        cells.append(frame.select(cell.alias("c")).distinct().count())
-        return original(frame, cell, order, index_col)
-
-    numbering._number_cells = spy
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        number_rows(df, ["k", "id"], "idx", buckets=32)
+        numbered, n = number_rows(df, ["k", "id"], "idx")
+        sizes = [r["count"] for r in numbered.groupBy(F.input_file_name()).count().collect()]
     finally:
-        numbering._number_cells = original
-    assert cells[0] <= 4 * 32
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {r[0]: i for i, r in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert n == 6000 and {r.id: r.idx for r in numbered.collect()} == want
+    assert len(sizes) > 4 and max(sizes) < 2000
+
+
+def test_numbering_by_any_types(spark):
+    chance = random.Random(1)
+    day = dt.datetime(2013, 1, 1)
+    rows = [(i, chance.choice([None, "", "a", "B", "é"]), chance.choice([None, day, day.replace(year=1900)]), chance.choice([None, 2**60, 2**60 + 1]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, name string, at timestamp_ntz, n long").repartition(5)
+    numbered = with_row_index(df, ["name", "at", "n", "id"])
+    nulls_first = lambda v: (v is not None, v.encode() if isinstance(v, str) else v)
+    in_order = sorted(rows, key=lambda r: [nulls_first(v) for v in (r[1], r[2], r[3], r[0])])
+    assert [r.id for r in sorted(numbered.collect(), key=lambda r: r.row_index)] == [r[0] for r in in_order]
+    assert with_row_index(df.where("id < 0"), ["at", "id"]).count() == 0
+
+
+def test_ranks_in_groups_of_any_size(spark):
+    rows = [(i, 1 if i % 3 else i, -(i % 7)) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, g long, v int")
+    ranked = rank_in_groups(df, ["g"], ["v", "id"], min_rows=100)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
+    assert sorted(ranked.collect()) == sorted(want.collect())
 
 
 @pytest.mark.parametrize("ids", [
