@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stable
+
 #: Rows of one group that are numbered in one task; a larger group is cut into cells.
 ROWS_PER_CELL = 20_000
 LEAST_CELLS = 256
@@ -20,13 +22,18 @@ def fold(doc_id: str, folds: int) -> Column:
 def labelled_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
     """About ``per_label`` rows of every label value, the same ones on every run.
 
-    Rows are kept where a hash of their key lies under the share that the label needs,
-    so nothing is sorted or gathered. Rows without a label are left out.
+    Rows are kept where a hash of their key lies under the share that the label needs. The
+    keys are chosen from keys and labels alone and sent to the scan of the rows, so no
+    other row's text is shuffled; there are about ``per_label`` of them for each of a few
+    labels. Rows without a label or key are left out. The sample is written once.
     """
-    rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
+    narrow = rows.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label"))
+    counts = narrow.groupBy(F.col("_label").alias("_of")).agg((F.lit(float(per_label)) / F.count("*")).alias("_share"))
     chance = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_003)) / 1_000_003
-    return rows.join(counts, F.col(label) == F.col("_label")).where(chance < F.col("_share")).drop("_label", "_share")
+    chosen = narrow.join(F.broadcast(counts), F.col("_label") == F.col("_of")).where(chance < F.col("_share"))
+    keys = stable(chosen.select(F.col(key).alias("_key")).distinct(), "sampled-keys")
+    kept = rows.where(F.col(label).isNotNull()).join(F.broadcast(keys), F.col(key) == F.col("_key"), "left_semi")
+    return stable(kept, "labelled-sample")
 
 
 def cells_for(n_rows: int) -> int:

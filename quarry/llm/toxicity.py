@@ -26,11 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import labelled_sample
+from quarry.session import stable
 
 #: Texts of each label that the model is learned from, at most.
 TRAIN_PER_LABEL = 6_000
 LANDMARKS = 400
 NEGATIVES, ROUNDS = 8_000, 5
+#: Learned insults that the machine is trained with, at most; the surest ones.
+INSULTS = 2_000
 DECAY, SPAN = 0.4, 4
 RIDGE, TEXT_RIDGE = 1e-5, 1e-3
 NEWTON_STEPS = 30
@@ -195,23 +198,37 @@ def with_inserts(words: Sequence[str], seed: int = 11) -> list[str]:
         w[:i] + w[i - 1] + w[i:] for w, i in zip(words, places)]
 
 
-def train_words(counts: pd.DataFrame, toxic_texts: int, clean_texts: int) -> tuple[np.ndarray, float]:
-    """Fold a machine for ``word``s that stand in so many ``toxic`` and ``clean`` texts."""
-    toxic, clean = counts["toxic"].to_numpy(float), counts["clean"].to_numpy(float)
+def _hardest(words: DataFrame, weights: np.ndarray, constant: float, n: int) -> list[str]:
+    """The ``n`` words of clean texts that a machine takes most for insults."""
+    shared = words.sparkSession.sparkContext.broadcast((weights, constant))
+
+    @F.pandas_udf("double")
+    def score(part: pd.Series) -> pd.Series:
+        return pd.Series(word_scores(symbols([" ".join(part)])[0], *shared.value), dtype=float)
+
+    return [r.word for r in words.select("word", score("word").alias("score")).orderBy(F.desc("score"), "word").limit(n).collect()]
+
+
+def train_words(counts: DataFrame, toxic_texts: int, clean_texts: int) -> tuple[np.ndarray, float]:
+    """Fold a machine for ``word``s that stand in so many ``toxic`` and ``clean`` texts.
+
+    All words stay in Spark, which finds the insults, the most usual other words and in
+    every round those that the machine gets most wrong; only these come to the driver.
+    """
     share = toxic_texts / (toxic_texts + clean_texts)
+    toxic, clean = F.col("toxic").cast("double"), F.col("clean").cast("double")
     total = toxic + clean
-    with np.errstate(divide="ignore", invalid="ignore"):
-        sure = 2 * (np.nan_to_num(toxic * np.log(toxic / (total * share)))
-                    + np.nan_to_num(clean * np.log(clean / (total * (1 - share)))))
-    insults = (sure >= SURE) & (toxic > 4 * total * share / (1 + 3 * share)) & (clean * 10 <= toxic)
-    words = counts["word"].to_numpy()
-    order = np.flatnonzero(insults)[np.argsort(-sure[insults], kind="stable")][:2_000]
-    positive = words[order].tolist()
-    others = words[(clean > 0) & ~insults]
+    part = lambda n, usual: F.when(n > 0, n * F.log(n / (total * usual))).otherwise(0.0)
+    sure = 2 * (part(toxic, share) + part(clean, 1 - share))
+    insult = (F.col("sure") >= SURE) & (toxic > 4 * total * share / (1 + 3 * share)) & (clean * 10 <= toxic)
+    known = counts.withColumn("sure", sure)
+    positives = known.where(insult).orderBy(F.desc("sure"), "word").limit(INSULTS).toPandas()
+    positive, times = positives["word"].tolist(), positives["toxic"].to_numpy(float)
+    others = known.where((clean > 0) & ~insult)
+    common = [r.word for r in others.orderBy(F.desc("clean"), "word").limit(NEGATIVES // 2).collect()]
     nothing = np.zeros(1 << 18, np.float32), -1.0
-    if not positive or not len(others):
+    if not positive or not common:
         return nothing
-    common = others[np.argsort(-clean[(clean > 0) & ~insults], kind="stable")]
     half = LANDMARKS // 2
     marks, columns = vectors([*positive[:half], *common[:half]])
     size, axes = np.linalg.eigh(marks @ marks.T)
@@ -219,8 +236,9 @@ def train_words(counts: pd.DataFrame, toxic_texts: int, clean_texts: int) -> tup
     onto = (marks.T @ (axes[:, good] / np.sqrt(size[good]))).astype(np.float32)
     insult_rows = projected([*positive, *with_inserts(positive)], columns, onto)
     # An insult weighs as much as the texts it stands in, its altered forms less.
-    insult_weight = np.concatenate((toxic[order], 0.1 * toxic[order], 0.1 * toxic[order]))
-    wrong = list(dict.fromkeys([*common[: NEGATIVES // 2], *others[:: max(1, 2 * len(others) // NEGATIVES)]]))
+    insult_weight = np.concatenate((times, 0.1 * times, 0.1 * times))
+    any_words = [r.word for r in others.orderBy(F.xxhash64("word")).limit(NEGATIVES // 2).collect()]
+    wrong = list(dict.fromkeys([*common, *any_words]))
     rows = projected(wrong, columns, onto)
     weights, constant = nothing
     for _ in range(ROUNDS):
@@ -230,11 +248,8 @@ def train_words(counts: pd.DataFrame, toxic_texts: int, clean_texts: int) -> tup
         weights = np.zeros(1 << 18, np.float32)
         weights[columns] = onto @ fitted[:-1]
         constant = float(fitted[-1])
-        scores = np.concatenate([
-            word_scores(symbols([" ".join(others[i : i + 20_000])])[0], weights, constant)
-            for i in range(0, len(others), 20_000)])
-        known = set(wrong)
-        more = [w for w in others[np.argsort(-scores, kind="stable")[:1_000]] if w not in known]
+        held = set(wrong)
+        more = [w for w in _hardest(others, weights, constant, 1_000) if w not in held]
         if not more:
             break
         wrong += more
@@ -283,12 +298,10 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
     others = {f"{name}_others": which & (F.col("part") > 0) for name, which in kinds.items()}
     numbers = [F.count_if(which).alias(name) for name, which in (kinds | others).items()]
     sizes = sample.agg(*numbers).first()
-    counts = (
+    counts = stable(
         sample.select("label", "part", F.explode(F.array_distinct(words)).alias("word")).where("word <> ''")
-        .groupBy("word").agg(*numbers).orderBy("word").toPandas()
-    )
-    some = counts[["word", "toxic_others", "clean_others"]].set_axis(["word", "toxic", "clean"], axis=1)
-    some = some[some["toxic"] + some["clean"] > 0]
+        .groupBy("word").agg(*numbers), "word-counts")
+    some = counts.select("word", F.col("toxic_others").alias("toxic"), F.col("clean_others").alias("clean")).where("toxic + clean > 0")
     first = train_words(some, max(1, sizes.toxic_others), max(1, sizes.clean_others))
 
     @F.pandas_udf("array<double>")
@@ -299,7 +312,7 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
     if rows["label"].nunique() < 2 or not first[0].any():
         return Model(*first, np.array([0, 0, 0, 0, -5.0]))
     whole = fit_linear(np.array(rows["x"].tolist()), rows["label"].to_numpy(float), hinge=False, ridge=TEXT_RIDGE)
-    return Model(*train_words(counts[["word", "toxic", "clean"]], sizes.toxic, sizes.clean), whole)
+    return Model(*train_words(counts, sizes.toxic, sizes.clean), whole)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
