@@ -14,11 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.columns import missing_cells, relevance
 from quarry.operators.numbering import number_rows
-from quarry.operators.selection import COLLECT_LIMIT, approx_quantiles, exact_quantiles, integer_order_statistic, order_statistics
+from quarry.operators.selection import COLLECT_LIMIT, approx_quantiles, exact_quantiles, order_statistics
 from quarry.session import stable
 
 # Columns whose extreme values are blanked: price and the eight competitor price
@@ -143,12 +142,11 @@ def keep_most_complete(
     the row count per missing count and one exact order statistic of ``tiebreak``
     within the tied group, then applied as a plain filter: no sort of the table.
 
-    A missing count depends on every column, so each pass over ``df`` reads the whole
-    row. When the tied group is too large to be walked in one pass (more than
-    ``collect_limit`` rows), its ``tiebreak`` values are written once and the selection
-    rounds read that one-column copy instead.
+    A missing count depends on every column, so the counts are written once beside the
+    ``tiebreak`` and the cut is found from these two columns.
     """
-    counts = sorted((int(r[0]), int(r[1])) for r in df.groupBy(count_col).count().collect() if r[0] is not None)
+    narrow = stable(df.select(F.col(count_col).alias("_count"), F.col(tiebreak).alias("_tie")), "missing-counts")
+    counts = sorted((int(r[0]), int(r[1])) for r in narrow.groupBy("_count").count().collect() if r[0] is not None)
     total = sum(n for _, n in counts)
     keep = int(math.floor(total * fraction))
     if keep <= 0:
@@ -159,14 +157,8 @@ def keep_most_complete(
             tied_needed = keep - below
             if tied_needed == n:
                 return df.where(F.col(count_col) <= F.lit(value))
-            tied = df.where(F.col(count_col) == F.lit(value)).select(tiebreak)
-            if n > collect_limit:
-                tied = stable(tied, "tied-keys")
-            rank = tied_needed - 1
-            if isinstance(df.schema[tiebreak].dataType, T.IntegralType):
-                last = integer_order_statistic(tied, tiebreak, rank, count=n, collect_limit=collect_limit)
-            else:
-                last = order_statistics(tied, tiebreak, [rank], count=n, collect_limit=collect_limit)[rank]
+            tied, rank = narrow.where(F.col("_count") == F.lit(value)), tied_needed - 1
+            last = order_statistics(tied, "_tie", [rank], count=n, collect_limit=collect_limit)[rank]
             return df.where(
                 (F.col(count_col) < F.lit(value))
                 | ((F.col(count_col) == F.lit(value)) & (F.col(tiebreak) <= F.lit(last)))

@@ -1,128 +1,124 @@
 """Exact order statistics and quantiles that do not hold a whole column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one task's memory;
-for a global quantile that is the whole column. Here each round cuts the remaining value
-range at approximate quantiles, counts the rows per piece in one aggregate (a few hundred
-rows reach the driver), and keeps only the piece holding the wanted rank. All columns
-share the passes of a round. A value that repeats very often becomes a piece of its own,
-so one hot value ends the search instead of stalling it. When the remaining piece is
-small, its distinct values and their counts are brought back and walked exactly.
+for a global quantile that is the whole column. Here one pass finds, for every wanted rank,
+two values of the column that lie close below and above it. A second pass counts the rows
+below, at and between them, and the few values in between are brought back and walked. If
+too many rows lie between, the search goes on among these alone. All columns and ranks
+share the passes, and a value that repeats very often ends its search at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows of a value histogram the selection brings to the driver in its last step.
+#: Rows between two bounds whose values the search brings to the driver.
 COLLECT_LIMIT = 50_000
-# Pieces a value range is cut into per selection round.
-PIECES_PER_ROUND = 512
-
-
-def _all_order_statistics(
-    df: DataFrame, wanted: dict[str, list[int]], counts: dict[str, int], collect_limit: int, pieces: int
-) -> dict[str, dict[int, float]]:
-    """Values at zero-based ranks of several columns, which share every pass over ``df``.
-
-    Infinite values and NaN (above all others) are counted first; only finite ones are searched.
-    """
-    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(wanted)])
-    infinite = [F.count_if(F.col(f"x{i}") == F.lit(v)) for i in range(len(wanted)) for v in (-math.inf, math.inf, math.nan)]
-    ends = values.agg(*infinite).first() if wanted else []
-    found: dict[str, dict[int, float]] = {c: {} for c in wanted}
-    # A pending piece is a column, an open value range (lo, hi), the number of values
-    # below it, its own row count and the ranks that fall in it.
-    pending = []
-    for i, (c, ranks) in enumerate(wanted.items()):
-        lowest, highest, nan = ends[3 * i : 3 * i + 3]
-        top = counts[c] - nan
-        for r in ranks:
-            if r < lowest or r >= top - highest:
-                found[c][r] = -math.inf if r < lowest else math.inf if r < top else math.nan
-        inside = [r for r in ranks if r not in found[c]]
-        if inside:
-            pending.append((i, c, -math.inf, math.inf, lowest, top - highest - lowest, inside))
-    while pending:
-        xs = [F.when((F.col(f"x{i}") > F.lit(lo)) & (F.col(f"x{i}") < F.lit(hi)), F.col(f"x{i}"))
-              for i, _, lo, hi, *_ in pending]
-        ranged = values.select(*[x.alias(f"p{k}") for k, x in enumerate(xs)])
-        large = [k for k, piece in enumerate(pending) if piece[5] > collect_limit]
-        cuts: dict[int, list[float]] = {}
-        if large:
-            names = [f"p{k}" for k in large]
-            probs = [j / pieces for j in range(1, pieces)]
-            cuts = {k: sorted(set(q)) for k, q in zip(large, ranged.approxQuantile(names, probs, 1.0 / (2 * pieces)))}
-            ranged = Bucketizer(
-                splitsArray=[[-math.inf, *cuts[k], math.inf] for k in large],
-                inputCols=names, outputCols=[f"b{k}" for k in large], handleInvalid="keep",
-            ).transform(ranged)
-        # A small piece is counted by value. A large one is counted by place between the
-        # cuts: 0 = (lo, c1), 1 = [c1], 2 = (c1, c2), 3 = [c2], ..., 2m = (cm, hi).
-        places = []
-        for k in range(len(pending)):
-            x, place = F.col(f"p{k}"), F.col(f"p{k}")
-            if k in cuts:
-                b = F.col(f"b{k}").cast("int")
-                place = (2 * b - F.when(F.get(F.lit(cuts[k]), b - 1) == x, 1).otherwise(0)).cast("double")
-            places.append(F.when(x.isNotNull(), F.struct(F.lit(k).alias("k"), place.alias("place"))))
-        counted = ranged.select(F.explode(F.array_compact(F.array(*places))).alias("at")).groupBy("at.k", "at.place").count()
-        held: dict[int, list[tuple[float, int]]] = {}
-        for k, place, n in counted.collect():
-            held.setdefault(k, []).append((place, n))
+#: Approximate quantiles are off by one in this many rows at most.
+ACCURACY = 5_000
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A rank among the values of a column, known to lie between two of them (None: no bound)."""
+
+    column: str
+    rank: int
+    low: float | None
+    high: float | None
+    below: int  # rows up to and including ``low``
+    rows: int  # rows between the bounds
+
+    def value(self) -> Column:
+        """The column's value where it lies between the bounds, else NULL."""
+        x = F.col(self.column)
+        inside = F.lit(True) if self.low is None else x > F.lit(self.low)
+        return F.when(inside if self.high is None else inside & (x < F.lit(self.high)), x)
+
+
+def _shares(share: float) -> Column:
+    """Shares just below and above the given one, further apart than quantiles can be off."""
+    return F.array(F.lit(max(0.0, share - 1.5 / ACCURACY)), F.lit(min(1.0, share + 1.5 / ACCURACY)))
+
+
+def _close_values(values: DataFrame, asked: Sequence[tuple[Column, float]]) -> list[list[float]]:
+    """For each column and share of its rows, two values close to that quantile."""
+    return list(values.agg(*[
+        F.percentile_approx(x, _shares(share), F.lit(ACCURACY)).alias(f"q{i}") for i, (x, share) in enumerate(asked)]).first())
+
+
+def _resolve(
+    values: DataFrame, searches: list[_Search], bounds: list[list[float]], collect_limit: int
+) -> dict[tuple[str, int], float]:
+    """The values at all wanted ranks, given two close values for each search."""
+    found: dict[tuple[str, int], float] = {}
+    few: list[_Search] = []
+    while searches:
+        counts = values.agg(*[
+            F.count_if(where).alias(f"n{i}_{k}") for i, (s, (lo, hi)) in enumerate(zip(searches, bounds))
+            for k, where in enumerate((s.value() < F.lit(lo), s.value() == F.lit(lo), (s.value() > F.lit(lo)) & (s.value() < F.lit(hi)), s.value() == F.lit(hi)))
+        ]).first()
         later = []
-        for k, (i, c, lo, hi, running, _, todo) in enumerate(pending):
-            for place, n in sorted(held[k]):
-                inside = [r for r in todo if running <= r < running + n]
-                if inside and k in cuts and place % 2 == 0:
-                    j, bounds = int(place) // 2, [lo, *cuts[k], hi]
-                    later.append((i, c, bounds[j], bounds[j + 1], running, n, inside))
-                elif inside:
-                    found[c].update(dict.fromkeys(inside, cuts[k][int(place) // 2] if k in cuts else place))
-                running += n
-        pending = later
+        for i, (s, (lo, hi)) in enumerate(zip(searches, bounds)):
+            under, at_low, between, at_high = counts[4 * i : 4 * i + 4]
+            at_high *= hi != lo
+            place = s.rank - s.below
+            for first, last, value, rows in (
+                (s.low, lo, None, under), (None, None, lo, at_low), (lo, hi, None, between), (None, None, hi, at_high),
+                (hi, s.high, None, s.rows - under - at_low - between - at_high),
+            ):
+                if place < rows:
+                    break
+                place -= rows
+            if value is not None:
+                found[s.column, s.rank] = value
+                continue
+            inner = replace(s, low=first, high=last, below=s.rank - place, rows=rows)
+            # Whole numbers that a double can't tell apart are few, however many rows have them.
+            close = first is not None and last is not None and float(first) == float(last)
+            (few if rows <= collect_limit or close or inner == s else later).append(inner)
+        searches = later
+        bounds = _close_values(values, [(s.value(), (s.rank - s.below) / s.rows) for s in searches]) if searches else []
+    if few:
+        tagged = [F.when(s.value().isNotNull(), F.struct(F.lit(i).alias("i"), s.value().alias("x"))) for i, s in enumerate(few)]
+        inside = values.select(F.explode(F.array_compact(F.array(*tagged))).alias("at")).groupBy("at.i", "at.x").count()
+        held: dict[int, list[tuple[float, int]]] = {}
+        for i, x, n in inside.collect():
+            held.setdefault(i, []).append((x, n))
+        for i, s in enumerate(few):
+            place = s.rank - s.below
+            for x, n in sorted(held[i], key=lambda v: (math.isnan(v[0]), v[0])):
+                if place < n:
+                    found[s.column, s.rank] = x
+                    break
+                place -= n
     return found
 
 
+def _numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns ``x0``, ``x1``, ... : whole numbers as they are, all others as doubles."""
+    kinds = ["long" if isinstance(df.schema[c].dataType, T.IntegralType) else "double" for c in columns]
+    return df.select(*[F.col(f"`{c}`").cast(kind).alias(f"x{i}") for i, (c, kind) in enumerate(zip(columns, kinds))])
+
+
 def order_statistics(
-    df: DataFrame,
-    column: str,
-    ranks: Sequence[int],
-    *,
-    count: int | None = None,
-    collect_limit: int = COLLECT_LIMIT,
-    pieces: int = PIECES_PER_ROUND,
+    df: DataFrame, column: str, ranks: Sequence[int], *, count: int | None = None, collect_limit: int = COLLECT_LIMIT
 ) -> dict[int, float]:
-    """Values at zero-based ``ranks`` among the non-NULL values of ``column``, ascending."""
-    if count is None:
-        count = df.agg(F.count(F.col(f"`{column}`").cast("double"))).first()[0]
+    """Values at zero-based ``ranks`` among the non-NULL values of ``column``, ascending; NaN comes last."""
+    values = _numbers(df, [column])
+    count = values.agg(F.count("x0")).first()[0] if count is None else count
     wanted = sorted({int(r) for r in ranks})
     if any(r < 0 or r >= count for r in wanted):
         raise ValueError(f"ranks {wanted} outside 0..{count - 1}")
-    return _all_order_statistics(df, {column: wanted}, {column: count}, collect_limit, pieces)[column]
-
-
-def integer_order_statistic(df: DataFrame, column: str, rank: int, *, count: int, collect_limit: int = COLLECT_LIMIT) -> int:
-    """The integer at zero-based ``rank`` among the non-NULL values of ``column``, ascending.
-
-    A DOUBLE can't hold every BIGINT, so the upper 32 bits are selected first and then,
-    among the rows that share them, the lower 32 bits; both are exact.
-    """
-    value = F.col(f"`{column}`").cast("long")
-    halves = df.where(value.isNotNull()).select(
-        F.shiftright(value, 32).alias("high"), value.bitwiseAND(F.lit(0xFFFFFFFF)).alias("low"))
-    high, top = halves.agg(F.min("high"), F.max("high")).first()
-    below = 0
-    if high != top:
-        high = int(order_statistics(halves, "high", [rank], count=count, collect_limit=collect_limit)[rank])
-        below = halves.where(F.col("high") < high).count()
-        halves, count = halves.where(F.col("high") == high), None
-    low = order_statistics(halves, "low", [rank - below], count=count, collect_limit=collect_limit)[rank - below]
-    return (high << 32) + int(low)
+    searches = [_Search("x0", r, None, None, 0, count) for r in wanted]
+    bounds = _close_values(values, [(F.col("x0"), r / count) for r in wanted]) if wanted else []
+    return {r: x for (_, r), x in _resolve(values, searches, bounds, collect_limit).items()}
 
 
 def _interpolate(lower: float, higher: float, position: float) -> float:
@@ -136,15 +132,23 @@ def exact_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], *, collect_limit: int = COLLECT_LIMIT
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of each column's non-NULL values."""
-    sizes = df.agg(*[F.count(F.col(f"`{c}`").cast("double")) for c in columns]).first()
-    counts = dict(zip(columns, sizes))
-    positions = {c: [p * (n - 1) for p in probs] for c, n in counts.items() if n}
-    ranks = {c: sorted({r for at in ps for r in (math.floor(at), math.ceil(at))}) for c, ps in positions.items()}
-    stats = _all_order_statistics(df, ranks, counts, collect_limit, PIECES_PER_ROUND)
+    values = _numbers(df, columns)
+    first = values.agg(
+        *[F.count(x).alias(f"n_{x}") for x in values.columns],
+        *[F.percentile_approx(x, _shares(p), F.lit(ACCURACY)).alias(f"q_{x}_{i}") for x in values.columns for i, p in enumerate(probs)],
+    ).first()
+    searches, bounds, positions = [], [], {}
+    for k, x in enumerate(values.columns):
+        n = first[k]
+        positions[x] = [p * (n - 1) for p in probs] if n else []
+        for i, at in enumerate(positions[x]):
+            for rank in {math.floor(at), math.ceil(at)}:
+                searches.append(_Search(x, rank, None, None, 0, n))
+                bounds.append(first[len(columns) + k * len(probs) + i])
+    found = _resolve(values, searches, bounds, collect_limit)
     return {
-        c: [_interpolate(stats[c][math.floor(at)], stats[c][math.ceil(at)], at) for at in positions[c]]
-        if c in positions else [None for _ in probs]
-        for c in columns
+        c: [float(_interpolate(found[x, math.floor(at)], found[x, math.ceil(at)], at)) for at in positions[x]] or [None for _ in probs]
+        for c, x in zip(columns, values.columns)
     }
 
 

@@ -60,7 +60,7 @@ def test_distributed_selection_matches_sort(spark, collect_limit):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
     ordered = sorted(v for v in values if v is not None)
     ranks = [0, 1, 299, 300, 450, 899, len(ordered) - 1]
-    got = order_statistics(df, "x", ranks, collect_limit=collect_limit, pieces=8)
+    got = order_statistics(df, "x", ranks, collect_limit=collect_limit)
     assert got == {r: ordered[r] for r in ranks}
     q = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], collect_limit=collect_limit)
     assert q == exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])
@@ -74,12 +74,15 @@ def test_quartiles_with_infinite_values(spark, collect_limit):
     assert got == {"x": [-inf, 1.0, 2.0, 4.0, inf], "y": [-inf] * 5, "z": [None] * 5}
 
 
-def test_quartiles_of_all_columns_share_passes(spark, monkeypatch):
-    df = spark.range(3_000).selectExpr(*[f"pmod(xxhash64(id, {i}), 100003) / 7 as c{i}" for i in range(5)])
-    plain, cuts = type(df).approxQuantile, []
-    monkeypatch.setattr(type(df), "approxQuantile", lambda self, names, *rest: cuts.append(names) or plain(self, names, *rest))
-    got = exact_quantiles(df, df.columns, [0.25, 0.75], collect_limit=100)
-    assert len(cuts) == 1 and len(cuts[0]) == 5
+@pytest.mark.parametrize("collect_limit", [10, 50_000])
+def test_quartiles_of_all_columns_share_passes(spark, monkeypatch, collect_limit):
+    df = spark.range(60_000).selectExpr(*[f"pmod(xxhash64(id, {i}), 100003) / 7 as c{i}" for i in range(5)], "id % 3 as few", "id + (1L << 60) as large")
+    plain, passes = type(df).agg, []
+    monkeypatch.setattr(type(df), "agg", lambda self, *columns: passes.append(columns) or plain(self, *columns))
+    got = exact_quantiles(df, df.columns, [0.25, 0.75], collect_limit=collect_limit)
+    monkeypatch.undo()
+    # Usually one pass for the bounds and one for the counts (and a grouped one for the values between).
+    assert len(passes) == 2 if collect_limit > 10 else len(passes) > 2
     expected = df.selectExpr(*[f"percentile({c}, array(0.25, 0.75))" for c in df.columns]).first()
     assert all(got[c] == pytest.approx(e) for c, e in zip(df.columns, expected))
 
