@@ -70,9 +70,6 @@ class PropertyModel:
     mean_booking: float | None
     pair_profile: DataFrame | None = None
     row_bound: int | None = None
-    # The cleaned training rows as written, with their search spread; set when the
-    # model is fitted on a sample it cleaned itself.
-    train_rows: DataFrame | None = None
 
 
 def fit(train_clean: DataFrame, row_bound: int | None = None) -> PropertyModel:
@@ -165,15 +162,11 @@ def fit_sample(sample: DataFrame, size: int) -> tuple[PropertyModel, DataFrame]:
     """Clean a drawn training sample of ``size`` rows and fit; returns the model and
     the cleaned rows.
 
-    The cleaned rows are written once together with each row's search spread, so the
-    spread (a shuffle by search) is computed once for fitting and for the training
-    output (``model.train_rows``).
+    The cleaned rows are written once, before each row's search spread is joined to them:
+    the spread needs them twice, and cleaning them is the costlier part.
     """
-    cleaned = clean_train(sample, id_col="draw_id")
-    written = stable(with_search_range(cleaned, out=RANGE, row_bound=size), "train-clean")
-    model = fit(written, row_bound=size)
-    model.train_rows = written
-    return model, written.drop(RANGE)
+    written = stable(clean_train(sample, id_col="draw_id"), "train-clean")
+    return fit(written, row_bound=size), written
 
 
 def fit_on_sample(
@@ -187,8 +180,7 @@ def fit_on_sample(
 
 def train_features(train: DataFrame | BootstrapSampler, n: int | None = None, seed: int = 0, key: str = "row_id") -> DataFrame:
     """Sampled, cleaned and enriched training rows: 42 added columns."""
-    model, _ = fit_on_sample(train, n, seed, key)
-    return transform_train(model, model.train_rows)
+    return transform_train(*fit_on_sample(train, n, seed, key))
 
 
 def holdout_features(
