@@ -26,7 +26,7 @@ from quarry.session import stable
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = (0).to_bytes(4, "little")
 #: Words whose ids a task remembers before it starts anew.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 100_000
 
 #: Text made of these characters is in normal form, and its lower case and pieces are
 #: the same by Python's rules as by the tokenizer's.

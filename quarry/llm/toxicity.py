@@ -204,7 +204,10 @@ def _hardest(words: DataFrame, weights: np.ndarray, constant: float, n: int) ->
 
     @F.pandas_udf("double")
     def score(part: pd.Series) -> pd.Series:
-        return pd.Series(word_scores(symbols([" ".join(part)])[0], *shared.value), dtype=float)
+        found, n_words = symbols(part.tolist())
+        scores = np.full(len(part), -np.inf)  # of what has no letter for Python
+        scores[n_words == 1] = word_scores(found, *shared.value)
+        return pd.Series(scores)
 
     return [r.word for r in words.select("word", score("word").alias("score")).orderBy(F.desc("score"), "word").limit(n).collect()]
 
@@ -295,11 +298,15 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
     # A word is what white space parts, without all that isn't a letter.
     words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"[^\p{L}]+", ""))
     kinds = {"toxic": F.col("label") == 1, "clean": F.col("label") == 0}
-    others = {f"{name}_others": which & (F.col("part") > 0) for name, which in kinds.items()}
+    others = {f"{name}_others": which & F.col("other") for name, which in kinds.items()}
     numbers = [F.count_if(which).alias(name) for name, which in (kinds | others).items()]
-    sizes = sample.agg(*numbers).first()
+    sizes = sample.withColumn("other", F.col("part") > 0).agg(*numbers).first()
+    # A word counts once behind the same word: those of a text that has many copies say no
+    # more than those of a single one.
+    pairs = F.transform("words", lambda w, i: F.struct(F.when(i > 0, F.get("words", i - 1)).alias("before"), w.alias("word")))
+    places = sample.withColumn("words", words).select("label", "part", F.explode(F.array_distinct(pairs)).alias("at"))
     counts = stable(
-        sample.select("label", "part", F.explode(F.array_distinct(words)).alias("word")).where("word <> ''")
+        places.where("at.word <> ''").groupBy("label", "at.before", "at.word").agg(F.max(F.col("part") > 0).alias("other"))
         .groupBy("word").agg(*numbers), "word-counts")
     some = counts.select("word", F.col("toxic_others").alias("toxic"), F.col("clean_others").alias("clean")).where("toxic + clean > 0")
     first = train_words(some, max(1, sizes.toxic_others), max(1, sizes.clean_others))
