@@ -303,8 +303,9 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
     sizes = sample.withColumn("other", F.col("part") > 0).agg(*numbers).first()
     # A word counts once behind the same word: those of a text that has many copies say no
     # more than those of a single one.
-    pairs = F.transform("words", lambda w, i: F.struct(F.when(i > 0, F.get("words", i - 1)).alias("before"), w.alias("word")))
-    places = sample.withColumn("words", words).select("label", "part", F.explode(F.array_distinct(pairs)).alias("at"))
+    before = F.concat(F.array(F.lit(None).cast("string")), words)
+    pairs = F.zip_with(before, words, lambda b, w: F.struct(b.alias("before"), w.alias("word")))
+    places = sample.select("label", "part", F.explode(F.array_distinct(pairs)).alias("at"))
     counts = stable(
         places.where("at.word <> ''").groupBy("label", "at.before", "at.word").agg(F.max(F.col("part") > 0).alias("other"))
         .groupBy("word").agg(*numbers), "word-counts")
