@@ -305,7 +305,7 @@ def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
     # more than those of a single one.
     before = F.concat(F.array(F.lit(None).cast("string")), words)
     pairs = F.zip_with(before, words, lambda b, w: F.struct(b.alias("before"), w.alias("word")))
-    places = sample.select("label", "part", F.explode(F.array_distinct(pairs)).alias("at"))
+    places = sample.select("label", "part", F.explode(pairs).alias("at"))
     counts = stable(
         places.where("at.word <> ''").groupBy("label", "at.before", "at.word").agg(F.max(F.col("part") > 0).alias("other"))
         .groupBy("word").agg(*numbers), "word-counts")
