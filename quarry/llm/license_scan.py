@@ -88,10 +88,21 @@ def scan_licenses(
             F.when(F.arrays_overlap("words", F.array(*map(F.lit, sorted(rarest)))), hits)
             .otherwise(F.array().cast("array<struct<word: string, at: int>>")).alias("hits")), "license-words")
 
-    near = scanned.where(F.size("hits") > 0).select("row", "hits", F.explode("hits").alias("hit")).join(
-        F.broadcast(index), F.col("hit.word") == F.col("key"))
+    # Hits are in order and a place holds one, so all that can share a stretch with a hit are
+    # fewer than ``reach`` places from it. Each block of hits takes only these along, which
+    # keeps the work in proportion to a text's length.
+    reach = math.floor(1.5 * max((r[2] for r in rows), default=1))
+    prefix = sorted({r[0] for r in rows})
+    blocks = F.transform(F.sequence(F.lit(1), F.size("hits"), F.lit(reach)), lambda s: F.struct(
+        F.filter(F.slice("hits", s, reach), lambda h: h["word"].isin(prefix)).alias("own"),
+        F.slice("hits", F.greatest(s - reach, F.lit(1)), 3 * reach).alias("close")))
+    near = (
+        scanned.where(F.size("hits") > 0).select("row", F.explode(blocks).alias("block"))
+        .select("row", "block.close", F.explode("block.own").alias("hit"))
+        .join(F.broadcast(index), F.col("hit.word") == F.col("key"))
+    )
     stretch = F.floor(1.5 * F.col("length")).cast("int")
-    around = F.filter("hits", lambda h: (F.abs(h["at"] - F.col("hit.at")) < stretch) & F.array_contains("rest", h["word"]))
+    around = F.filter("close", lambda h: (F.abs(h["at"] - F.col("hit.at")) < stretch) & F.array_contains("rest", h["word"]))
     near = near.select("row", "label", "size", "need", stretch.alias("stretch"), F.col("hit.at").alias("at"), around.alias("around"))
     # The length filter: too few words around can't be enough in any stretch.
     near = near.where(F.size("around") >= F.col("need"))
@@ -103,7 +114,8 @@ def scan_licenses(
                 lambda b: b["word"]))).alias("n"),
             (-a["at"]).alias("start"))))
     found = (
-        near.withColumn("best", best).where("best.n >= need")
+        # Exploding what is enough computes it once; a filter would be moved down and repeat it.
+        near.select("row", "label", "size", F.explode(F.filter(F.array(best), lambda b: b["n"] >= F.col("need"))).alias("best"))
         .select("row", F.struct("label", (-F.col("best.start")).alias("at"), (F.col("best.n") / F.col("size")).alias("share")).alias("notice"))
         .groupBy("row").agg(F.array_sort(F.collect_set("notice")).alias("notices"))
         .withColumnRenamed("row", "of")

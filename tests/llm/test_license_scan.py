@@ -44,3 +44,14 @@ def test_repeated_rows_and_none(spark):
     docs = documents(spark, ["released under the mit license", None])
     assert scan_licenses(docs.union(docs)).count() == 4
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_long_text_of_notices_takes_time_in_proportion(spark):
+    notice = TEMPLATES[1][1]
+    texts = [" ".join([notice] * 6_000), f"{notice} {prose(1, 40)} " * 50]
+    found = {r.doc_id: r for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found[0].n_words == 6_000 * len(notice.split())
+    assert found[0].labels == found[1].labels == "mit"
+    # Every place of a notice counts, also where blocks of words meet.
+    starts = {n["at"] for n in found[1].notices}
+    assert {k * (len(notice.split()) + 40) for k in range(50)} <= starts
