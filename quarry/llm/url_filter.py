@@ -7,10 +7,11 @@ confidence decide the other pages. A mined rule is found by its rarest part.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import stable
@@ -18,10 +19,14 @@ from quarry.session import stable
 #: Host and start of the path, and the verdict; a rule holds for subdomains too.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
+#: Share of the decided pages that a combination needs, and how often it must have one verdict.
 SUPPORT, CONFIDENCE = 0.005, 0.8
+#: Pages that a combination needs in small tables too.
+LEAST_PAGES = 5
 #: The verdict where no rule of either kind fits.
 OTHERWISE = "allow"
-VERDICT = "verdict="
+#: Marks a verdict among the parts of an address; no part holds these characters.
+VERDICT = "/="
 
 
 def address_parts(pages: DataFrame, url: str) -> DataFrame:
@@ -42,25 +47,56 @@ def known_rule(rules: Mapping[str, str]):
     return found
 
 
-def mine_rules(decided: DataFrame, support: float, confidence: float) -> DataFrame:
-    """``parts`` of addresses that go with a ``says`` verdict, and how reliably.
+def common_parts(decided: DataFrame, least: int) -> DataFrame:
+    """The parts of at least ``least`` addresses: ``part``, its ``item``, ``n``, ``only`` and ``says``.
 
-    ``decided`` has ``parts`` and ``verdict``. A combination is left out if a part of it
-    is as reliable for the same verdict.
+    Parts that stand in exactly the same addresses are one item, named by the first of them;
+    a long shared path so counts once instead of multiplying the combinations. ``only`` tells
+    that all addresses with the part have the verdict ``says``.
     """
-    baskets = decided.select(F.array_append("parts", F.concat(F.lit(VERDICT), "verdict")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    counts = (
+        decided.select("row", "verdict", F.explode("parts").alias("part")).groupBy("part")
+        .agg(F.count("*").alias("n"), F.min("verdict").alias("says"), (F.min("verdict") == F.max("verdict")).alias("only"),
+             F.bit_xor(F.xxhash64("row")).alias("rows"), F.bit_xor(F.xxhash64(F.lit("again"), "row")).alias("again"))
+        .where(F.col("n") >= least)
+    )
+    together = Window.partitionBy("n", "rows", "again")
+    return counts.select("part", F.min("part").over(together).alias("item"), "n", "only", "says")
+
+
+def with_items(rows: DataFrame, common: DataFrame) -> DataFrame:
+    """Add ``items``, those of the row's parts, and ``mixed``, those of them without a single verdict."""
+    items = (
+        rows.select("row", F.explode("parts").alias("part")).join(common, "part").groupBy(F.col("row").alias("_of"))
+        .agg(F.collect_set("item").alias("items"), F.collect_set(F.when(~F.col("only"), F.col("item"))).alias("mixed"))
+    )
+    none = F.array().cast("array<string>")
+    return rows.join(items, F.col("row") == F.col("_of"), "left").drop("_of").withColumns(
+        {"items": F.coalesce("items", none), "mixed": F.coalesce("mixed", none)})
+
+
+def mine_rules(decided: DataFrame, common: DataFrame, n_decided: int, least: int, confidence: float) -> DataFrame:
+    """``parts``, items of addresses that go with a ``says`` verdict, and how reliably.
+
+    ``decided`` has ``mixed`` and ``verdict``. A combination is left out if a part of it
+    is as reliable for the same verdict. So an item that always has one verdict is a rule by
+    itself and needs no mining: no combination with it could stay.
+    """
+    baskets = decided.select(F.array_append("mixed", F.concat(F.lit(VERDICT), "verdict")).alias("items"))
+    # Half a page less than the least count, so that rounding can't raise it.
+    model = FPGrowth(itemsCol="items", minSupport=min((least - 0.5) / n_decided, 1.0), minConfidence=confidence).fit(baskets)
     rules = stable(
         model.associationRules.where(F.get("consequent", F.lit(0)).startswith(VERDICT)).select(
             F.array_sort("antecedent").alias("parts"), F.substring(F.get("consequent", F.lit(0)), len(VERDICT) + 1, 99).alias("says"),
             "confidence", "support"), "url-rules")
     shorter = rules.select(F.col("parts").alias("fewer"), F.col("says").alias("same"), F.col("confidence").alias("as_sure"))
-    rules = rules.withColumn("part", F.explode("parts"))
-    weaker = rules.join(
+    weaker = rules.withColumn("part", F.explode("parts")).join(
         shorter.withColumn("one", F.get("fewer", F.lit(0))),
         (F.col("part") == F.col("one")) & (F.col("says") == F.col("same")) & (F.col("as_sure") >= F.col("confidence"))
         & (F.size("fewer") < F.size("parts")) & (F.size(F.array_except("fewer", "parts")) == 0), "left_semi")
-    return rules.drop("part").distinct().join(weaker.select("parts", "says").distinct(), ["parts", "says"], "left_anti")
+    alone = common.where("only").select(
+        F.array("item").alias("parts"), "says", F.lit(1.0).alias("confidence"), (F.col("n") / n_decided).alias("support")).distinct()
+    return rules.join(weaker.select("parts", "says").distinct(), ["parts", "says"], "left_anti").union(alone)
 
 
 def filter_urls(
@@ -72,7 +108,8 @@ def filter_urls(
     url: str = "url",
 ) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, the known ``rule`` that fits best
-    or null, the ``verdict``, and ``mined``, the combination that decided instead of a rule.
+    or null, the ``verdict``, and ``mined``, the combination that decided instead of a rule;
+    parts that occur only together are named by the first of them, and one of them is enough.
 
     A null address, or one without ``://``, has an empty host and path. Of several mined
     rules the most reliable one decides, then the one with more support, then the longer
@@ -89,15 +126,18 @@ def filter_urls(
         read.withColumn("rule", known_rule(rules)).select(
             F.monotonically_increasing_id().alias("row"), "page_id", "host", "path", "rule", parts.alias("parts")), "urls")
     decided = rows.where("rule is not null")
-    if decided.isEmpty():
+    n_decided = decided.count()
+    if not n_decided:
         return rows.select("page_id", "host", "path", "rule", F.lit(OTHERWISE).alias("verdict"),
                            F.lit(None).cast("array<string>").alias("mined"))
     decided = decided.withColumn("verdict", verdict[F.col("rule")])
-    mined = stable(mine_rules(decided.select("parts", "verdict"), support, confidence), "mined")
+    least = max(LEAST_PAGES, math.ceil(support * n_decided))
+    common = stable(common_parts(decided, least), "url-parts")
+    mined = stable(mine_rules(with_items(decided, common), common, n_decided, least, confidence), "mined")
 
     # Each rule is listed under the rarest of its parts alone.
     used = mined.select(F.explode("parts").alias("part")).distinct()
-    open_rows = rows.where("rule is null").select("row", "parts", F.explode("parts").alias("part"))
+    open_rows = with_items(rows.where("rule is null"), common).select("row", "items", F.explode("items").alias("part"))
     counts = open_rows.groupBy("part").agg(F.count("*").alias("n")).join(used, "part")
     index = stable(
         mined.select("*", F.explode("parts").alias("part")).join(counts, "part")
@@ -105,7 +145,7 @@ def filter_urls(
         .agg(F.min_by("part", F.struct("n", "part")).alias("rarest")), "url-index")
     best = (
         open_rows.join(index, F.col("part") == F.col("rarest"))
-        .where(F.size(F.array_except("needed", "parts")) == 0)
+        .where(F.size(F.array_except("needed", "items")) == 0)
         .groupBy(F.col("row").alias("of"))
         .agg(F.max(F.struct("confidence", "support", F.size("needed").alias("n"), "needed", "says")).alias("best"))
     )
