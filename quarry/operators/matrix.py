@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import uniform
+from quarry.session import stable
 
 ID, I, J, V = "matrix_id", "i", "j", "v"
 
@@ -101,7 +102,8 @@ def symmetric_totals(m: DataFrame) -> DataFrame:
     twice the cell sum: one partial aggregate, no cell shuffle. Completeness is checked
     per matrix in the same aggregate: with cells stored once each (as matrix tables
     are), ``n * n`` cells with indices in ``0..n-1`` are the whole square. Other
-    matrices take the exact cell-by-cell route.
+    matrices take the exact cell-by-cell route. The aggregate, a row per matrix, is
+    written when this is called, so the cells are read again only for these others.
     """
     shape = m.groupBy(ID).agg(
         F.sum(V).alias("_sum"),
@@ -117,11 +119,12 @@ def symmetric_totals(m: DataFrame) -> DataFrame:
         & (F.col("_max_i") == F.col("_max_j"))
         & (F.col("_cells") == (F.col("_max_i") + 1) * (F.col("_max_i") + 1))
     )
-    shape = shape.withColumn("_complete", complete)
+    shape = stable(shape.withColumn("_complete", complete), "matrix-shapes")
     fast = shape.where(F.col("_complete")).select(ID, (F.col("_sum") * 2).alias("total"))
     other_ids = shape.where(~F.col("_complete")).select(ID)
-    slow = totals(add_transpose(m.join(other_ids, ID, "left_semi")))
-    return fast.unionByName(slow)
+    if other_ids.isEmpty():
+        return fast
+    return fast.unionByName(totals(add_transpose(m.join(other_ids, ID, "left_semi"))))
 
 
 def random_like(m: DataFrame, seed: int) -> DataFrame:
