@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+from quarry.llm import packing
 from quarry.llm.packing import pack, plan_slots, text_encoder, tokenised_pieces
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -25,6 +26,16 @@ def test_word_by_word_ids_are_the_tokenizers_own():
         assert as_ids(encode(text or "")) == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
+def test_frequent_parts_are_encoded_once_among_many_rare_ones(monkeypatch):
+    monkeypatch.setattr(packing, "PARTS_KEPT", 8)
+    encoded = []
+    known = packing.RememberedIds(lambda part: encoded.append(part) or [len(part), 70_000])
+    for i in range(100):
+        assert as_ids(known["the"]) == [3, 70_000] and as_ids(known[f"rare{i:02}"]) == [6, 70_000]
+    assert encoded.count("the") == 1 and len(encoded) == 101
+    assert len(known) + len(known.older) <= 8
+
+
 @pytest.mark.parametrize("counts", [{}, {5: 1}, {10: 4, 7: 3, 3: 9, 1: 2}, {4: 7, 3: 1}, {i: 3 * i for i in range(1, 11)}])
 def test_plan_is_best_fit_item_by_item(counts):
     rooms = []
