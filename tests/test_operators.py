@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quarry import session
 from quarry.functions.columns import relevance
 from quarry.operators.cleaning import keep_most_complete, null_outliers, outlier_fences
 from quarry.operators.group_apply import VALUE_RANGE, group_transform, group_values, key_states
@@ -301,3 +302,13 @@ def test_keep_most_complete_with_large_ids(spark, ids, collect_limit):
     df = spark.createDataFrame([(i, 2) for i in ids], "row_id long, missing_count int")
     kept = [r.row_id for r in keep_most_complete(df, 0.75, collect_limit=collect_limit).collect()]
     assert sorted(kept) == sorted(ids)[: len(ids) * 3 // 4]
+
+
+def test_larger_bootstrap_samples_take_more_tasks(spark, monkeypatch):
+    df = spark.range(400).select(F.col("id").alias("row_id"), (F.col("id") * 3).alias("v"))
+    sampler = BootstrapSampler(df)
+    expected = sorted(map(tuple, sampler.sample_many(600, [4, 5]).collect()))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 40)
+    drawn = sampler.sample_many(600, [4, 5]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(tuple(r)[:-1] for r in drawn) == expected
+    assert len({r.task for r in drawn}) > 2 * session.shuffle_partitions(spark)
